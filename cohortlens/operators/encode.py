@@ -184,29 +184,39 @@ class Moments:
     stds: tuple[float, ...]
 
 
+def _element_moments(df: DataFrame, col: str) -> DataFrame:
+    """(position, mean, std) per vector element: the vector is exploded to
+    (position, value) and grouped by position, so each task combines its rows
+    into one partial row per element before the shuffle."""
+    return (
+        df.select(F.posexplode(F.col(col)).alias("position", "x"))
+        .groupBy("position")
+        .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
+    )
+
+
 def feature_moments(df: DataFrame, names: Sequence[str], col: str = "features") -> Moments:
     """Mean and population deviation of each vector element, in one aggregation
-    (partial aggregates per task, one row back)."""
-    aggs = []
-    for i in range(len(names)):
-        x = F.col(col)[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    means = tuple(float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(names)))
-    stds = tuple(float(row[f"s{i}"]) if row[f"s{i}"] is not None else 0.0 for i in range(len(names)))
+    job; only one row per element reaches the driver."""
+    rows = {r["position"]: r for r in _element_moments(df, col).collect()}
+
+    def value(i: int, field: str) -> float:
+        r = rows.get(i)
+        return float(r[field]) if r is not None and r[field] is not None else 0.0
+
+    means = tuple(value(i, "mean") for i in range(len(names)))
+    stds = tuple(value(i, "std") for i in range(len(names)))
     return Moments(tuple(names), means, stds)
 
 
 def moments_table(df: DataFrame, names: Sequence[str], col: str = "features") -> DataFrame:
     """(position, name, mean, std) per vector element, as one lazy aggregation."""
-    cells = F.array(*[
-        F.struct(
-            F.lit(i).alias("position"), F.lit(n).alias("name"),
-            F.avg(F.col(col)[i]).alias("mean"), F.stddev_pop(F.col(col)[i]).alias("std"),
-        )
-        for i, n in enumerate(names)
-    ])
-    return df.agg(cells.alias("m")).select(F.inline("m"))
+    name_of = F.array(*[F.lit(n) for n in names])
+    return _element_moments(df, col).select(
+        F.col("position").cast("int").alias("position"),
+        F.element_at(name_of, F.col("position") + 1).alias("name"),
+        "mean", "std",
+    )
 
 
 def standardize(col: Column, moments: Moments) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,13 +110,19 @@ def prepare_buyers(
     listings: DataFrame,
     config: SegmentationConfig = DEFAULT_CONFIG,
     medians: Mapping[str, float | None] | None = None,
+    cache: bool = False,
 ) -> Preparation:
     """Records, rollup, median-filled price and area, parsed birth date and age.
 
     Computes the fill medians unless ``medians`` is given (one job per
-    bracketing round, then the literals go into the plan).
+    bracketing round, then the literals go into the plan). With ``cache`` the
+    joined buyer rows are persisted (memory, spilling to disk) so that the
+    median rounds and later fitting passes read them instead of repeating the
+    scan and join; a lost block is recomputed from the inputs.
     """
     staged = with_raw_age(with_birth_dates(enriched_buyers(buyers, listings)), config)
+    if cache:
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     found = dict(medians) if medians is not None else fill_medians(staged)
     table = staged.withColumns({
         "avg_sale_price": F.coalesce(

@@ -56,7 +56,7 @@ class BuyerStages:
 
     @cached_property
     def preparation(self) -> prepare.Preparation:
-        return prepare.prepare_buyers(self.buyers, self.listings, self.config)
+        return prepare.prepare_buyers(self.buyers, self.listings, self.config, cache=True)
 
     @cached_property
     def prepared(self) -> DataFrame:

@@ -11,7 +11,13 @@ from cohortlens.config import DEFAULT_CONFIG
 from cohortlens.functions.dates import parse_birth_date, whole_years_before
 from cohortlens.functions.money import parse_money
 from cohortlens.functions.numeric import clamp, round_half_even
-from cohortlens.operators.encode import ordinal_codes, sorted_levels
+from cohortlens.operators.encode import (
+    feature_moments,
+    moments_table,
+    ordinal_codes,
+    sorted_levels,
+    standardize,
+)
 from cohortlens.operators.medians import approx_medians, exact_medians
 from cohortlens.operators.profile import group_mode, percent_where
 
@@ -116,3 +122,15 @@ def test_approx_median_within_rank_error(spark):
     df = one_column(spark, values, "v double")
     got = approx_medians(df, ["v"], accuracy=1000)["v"]
     assert abs(got - 5000.0) <= 10_001 / 1000 + 1
+
+
+def test_feature_moments_use_population_deviation(spark):
+    df = spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
+    m = feature_moments(df, ["a", "b"])
+    assert m.means == pytest.approx((2.0, 5.0))
+    assert m.stds == pytest.approx((0.8164966, 0.0))
+    scaled = [r[0] for r in df.select(standardize(F.col("features"), m)).collect()]
+    assert [s[0] for s in scaled] == pytest.approx([-1.2247449, 0.0, 1.2247449])
+    assert all(s[1] == 0.0 for s in scaled)
+    table = {r["position"]: (r["name"], r["mean"], r["std"]) for r in moments_table(df, ["a", "b"]).collect()}
+    assert table[0][0] == "a" and table[1] == ("b", 5.0, 0.0)
