@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import line_spread, piece_table, section_tokens, warc
-from cohortlens.llm.staging import table
+from cohortlens.llm import line_spread, piece_table, quality, section_tokens, toxicity, warc
+from cohortlens.llm.staging import table, texts
 from cohortlens.session import work_dir
 
 
@@ -35,3 +35,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "payload_bytes", "payload_digest", "record_type",
         warc.page_key(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from heuristics over all of them."""
+    return quality.quality_scores(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; every fifth document by checksum is held out of learning."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    examples = texts(documents).filter(~held_out).join(labels, "doc_id")
+    return toxicity.toxicity_scores(documents, examples).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence",
+    )
