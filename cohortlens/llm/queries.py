@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import line_spread, piece_table, quality, section_tokens, toxicity, warc
+from cohortlens.llm import line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc
 from cohortlens.llm.staging import table, texts
 from cohortlens.session import work_dir
 
@@ -52,3 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence",
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their runs of three words."""
+    return similarity_join.similar_documents(table(spark, folder, "documents"), words=3, percent=90)
