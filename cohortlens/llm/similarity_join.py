@@ -81,16 +81,22 @@ def _frequency_classes(given: DataFrame, words: int) -> np.ndarray:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                total += 0 if not text else np.bincount(_counter(shingle_set(text, words)), minlength=COUNTERS)
+            for low in range(0, len(batch), 500):
+                found = [_counter(shingle_set(text, words)) for text in batch["text"].iloc[low : low + 500]]
+                total += np.bincount(np.concatenate(found), minlength=COUNTERS)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"counter": at, "n": total[at]})
 
-    counts = given.select("text").mapInPandas(run, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
-    usual = 16 + 2 * found["n"].sum() / COUNTERS
+    counts = staged(
+        given.select("text").mapInPandas(run, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")),
+        "shingle-counts",
+    )
+    usual = 16 + 2 * (counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS
+    # Most counters are usual and stay at the driver's zero.
+    above = F.floor(F.log2(F.col("n") / usual)).cast("int")
     classes = np.zeros(COUNTERS, np.uint8)
-    classes[found["counter"]] = np.log2(np.maximum(found["n"] / usual, 1))
+    for row in counts.filter(F.col("n") >= 2 * usual).select("counter", above.alias("above")).toLocalIterator():
+        classes[row["counter"]] = row["above"]
     return classes
 
 
