@@ -26,7 +26,7 @@ MOST_MATCHES = 4
 #: Comparing two sets costs about so many looks at a candidate.
 COMPARE_COST = 20
 #: Shingles that more documents have among their first ones connect them without pairing them.
-FREQUENT = 64
+FREQUENT = 128
 #: Documents and shingles of half a block.
 BLOCK_DOCUMENTS = 400
 BLOCK_SHINGLES = 1_000_000
@@ -77,7 +77,7 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _frequency_classes(given: DataFrame, words: int) -> np.ndarray:
-    """For each counter, the power of two by which it exceeds a usual one."""
+    """For each counter, how far it exceeds a usual one, in half powers of two."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
@@ -91,11 +91,12 @@ def _frequency_classes(given: DataFrame, words: int) -> np.ndarray:
         given.select("text").mapInPandas(run, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")),
         "shingle-counts",
     )
-    usual = 16 + 2 * (counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS
-    # Most counters are usual and stay at the driver's zero.
-    above = F.floor(F.log2(F.col("n") / usual)).cast("int")
+    usual = (counts.agg(F.sum("n")).first()[0] or 0) / COUNTERS
+    # What rare shingles add up to in a counter varies by about the root of it.
+    noise = 4 + 3 * usual**0.5
+    above = F.floor(1 + 2 * F.log2((F.col("n") - usual) / noise)).cast("int")
     classes = np.zeros(COUNTERS, np.uint8)
-    for row in counts.filter(F.col("n") >= 2 * usual).select("counter", above.alias("above")).toLocalIterator():
+    for row in counts.filter(F.col("n") >= usual + noise).select("counter", above.alias("above")).toLocalIterator():
         classes[row["counter"]] = row["above"]
     return classes
 
