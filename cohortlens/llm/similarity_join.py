@@ -20,7 +20,9 @@ from cohortlens.llm.components import components
 from cohortlens.llm.staging import staged, texts
 
 #: Counters that estimate how many documents hold a shingle; one byte each reaches the tasks.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
+#: Bits of a filter that says which ids or shingles may matter; others are not shuffled.
+FILTER_BITS = 1 << 22
 #: The most matches a document may ask for.
 MOST_MATCHES = 4
 #: Comparing two sets costs about so many looks at a candidate.
@@ -76,6 +78,23 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64) & (COUNTERS - 1)
 
 
+def _filter_of(values: DataFrame) -> np.ndarray:
+    """A bit for every value of a column of numbers; of bounded size, however many there are."""
+    value = F.col(values.columns[0])
+    place = value.bitwiseAND(FILTER_BITS - 1)
+    word = F.shiftright(place, 6).cast("int")
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    bit = F.expr(f"shiftleft(1L, cast(`{values.columns[0]}` & 63 as int))")
+    for row in values.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
+        words[row["word"]] = row["bits"]
+    return words.view(np.uint64)
+
+
+def _may_hold(words: np.ndarray, values: np.ndarray) -> np.ndarray:
+    place = values.astype(np.int64) & (FILTER_BITS - 1)
+    return (words[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
 def _frequency_classes(given: DataFrame, words: int) -> np.ndarray:
     """For each counter, how far it exceeds a usual one, in half powers of two."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,14 +145,30 @@ def _described(given: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: links between documents such that similar ones hang together."""
-    n = F.col("n_shingles")
-    needed = F.ceil(n * percent / 100).cast("int")
-    postings = sets.select("doc_id", "n_shingles", needed.alias("needed"), F.posexplode("first").alias("at", "shingle")).select(
-        "doc_id", "n_shingles", "needed", "shingle",
-        F.greatest(F.lit(1), F.col("at") + 1 - (n - F.col("needed"))).cast("int").alias("matches"),
+    shingle = F.explode("first").alias("shingle")
+    held = staged(
+        sets.select("doc_id", shingle).groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub")).filter("holders > 1"),
+        "shared-shingles",
     )
-    held = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub")).filter("holders > 1")
-    shared = staged(postings.join(held, "shingle"), "shared-shingles")
+    wanted = sets.sparkSession.sparkContext.broadcast(_filter_of(held.select("shingle")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                at = [np.flatnonzero(_may_hold(wanted.value, first)) for first in batch["first"]]
+                found = batch.loc[np.repeat(batch.index, [len(x) for x in at]), ["doc_id", "n_shingles"]]
+                n = found["n_shingles"].to_numpy()
+                needed, place = -(-n * percent // 100), np.concatenate(at)
+                yield found.assign(
+                    needed=needed, matches=np.maximum(1, place + 1 - (n - needed)),
+                    shingle=np.concatenate([first[x] for first, x in zip(batch["first"], at)]),
+                )
+
+    postings = sets.select("doc_id", "n_shingles", "first").mapInPandas(
+        run, "doc_id bigint, n_shingles bigint, needed int, matches int, shingle bigint"
+    )
+    shared = staged(postings.join(held, "shingle"), "postings")
     frequent = shared.filter(F.col("holders") > FREQUENT).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
     rare = shared.filter(F.col("holders") <= FREQUENT)
@@ -204,10 +239,14 @@ def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int)
             F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))).alias("blocks"))
     )
 
+    wanted = given.sparkSession.sparkContext.broadcast(_filter_of(members.select("node")))
+
     def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(text, words).tobytes() for text in batch["text"]]
-            yield batch.drop(columns="text").assign(shingles=found)
+            batch = batch[_may_hold(wanted.value, batch["doc_id"].to_numpy())]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "shingles": [shingle_set(text, words).tobytes() for text in batch["text"]]
+            })
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("node")
@@ -217,9 +256,8 @@ def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int)
         return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
 
     return (
-        given.join(dealt, F.col("doc_id") == F.col("node"))
-        .select("node", "component", "blocks", "text")
-        .mapInPandas(with_sets, "node bigint, component bigint, blocks array<struct<low:int,high:int>>, shingles binary")
+        given.mapInPandas(with_sets, "doc_id bigint, shingles binary")
+        .join(dealt, F.col("doc_id") == F.col("node"))
         .select("node", "component", "shingles", F.explode("blocks").alias("block"))
         .groupBy("component", "block.low", "block.high").applyInPandas(compare, "a bigint, b bigint")
     )
