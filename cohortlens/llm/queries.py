@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc
+from cohortlens.llm import decontaminate, line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc
+from cohortlens.llm.near_vectors import near_vectors as near_vectors_of
 from cohortlens.llm.staging import table, texts
 from cohortlens.session import work_dir
 
@@ -57,3 +58,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their runs of three words."""
     return similarity_join.similar_documents(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings within a cosine of 0.95."""
+    return near_vectors_of(table(spark, folder, "embeddings"), least=0.95)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it begins."""
+    return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
