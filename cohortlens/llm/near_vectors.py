@@ -82,6 +82,25 @@ class LayeredGraph:
                 sims = np.einsum("qd,qmd->qm", self.points[goal], self.points[ids])
                 links[goal] = self._spread(goal, ids, np.where(ids >= 0, sims, -2))
             done += len(batch)
+        self._connect(nodes)
+
+    def _connect(self, nodes: np.ndarray) -> None:
+        """Gives islands, which no search could enter, a link from the nearest point outside."""
+        while True:
+            links, seen = self.layers[-1], np.zeros(len(self.points) + 1, bool)
+            front = self.order[:1]
+            while len(front):
+                seen[front] = True
+                front = np.unique(links[front])
+                front = front[(front >= 0) & ~seen[front]]
+            lost = nodes[~seen[nodes]]
+            if not len(lost):
+                return
+            # One new link per point and round; it opens a whole island.
+            near, first = np.unique(self.search(self.points[lost], 8)[0][:, 0], return_index=True)
+            bridge = np.full((len(self.points), 1), -1, np.int32)
+            bridge[near, 0] = lost[first]
+            self.layers[-1] = np.concatenate([links, bridge], 1)
 
     def _spread(self, nodes: np.ndarray, ids: np.ndarray, sims: np.ndarray) -> np.ndarray:
         """For each node its links: those nearer to it than to a better link first, then the nearest."""
