@@ -1,6 +1,6 @@
 """Batch job: segment the buyers of one input folder and write the results.
 
-    spark-submit -m cohortlens.jobs.segment --input IN --output OUT [--k 4] [--no-sweep]
+    spark-submit --py-files cohortlens.zip cohortlens/jobs/segment.py --input IN --output OUT [--k 4] [--no-sweep]
 
 IN holds ``buyers.parquet`` and ``listings.parquet``. OUT receives
 ``cluster_summary`` (one CSV file, cluster first), ``clients_with_clusters``

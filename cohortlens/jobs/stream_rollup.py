@@ -1,6 +1,6 @@
 """Streaming job: keep the per-buyer transaction rollup current.
 
-    spark-submit -m cohortlens.jobs.stream_rollup --feed FEED --table TABLE --checkpoint CKPT [--once]
+    spark-submit --py-files cohortlens.zip cohortlens/jobs/stream_rollup.py --feed FEED --table TABLE --checkpoint CKPT [--once]
 
 New Parquet files in FEED are folded into running totals per buyer; TABLE
 gets one folder per micro-batch and CKPT records progress, so a restarted job

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from cohortlens.config import DEFAULT_CONFIG, SegmentationConfig
 from cohortlens.functions.dates import parse_birth_date, whole_years_before
 from cohortlens.functions.numeric import clamp
 from cohortlens.operators.medians import exact_medians
+from cohortlens.session import work_dir
 
 ROLLUP_MEASURES = ("num_properties", "avg_sale_price", "total_investment", "avg_sqft")
 
@@ -116,13 +116,15 @@ def prepare_buyers(
 
     Computes the fill medians unless ``medians`` is given (one job per
     bracketing round, then the literals go into the plan). With ``cache`` the
-    joined buyer rows are persisted (memory, spilling to disk) so that the
-    median rounds and later fitting passes read them instead of repeating the
-    scan and join; a lost block is recomputed from the inputs.
+    joined buyer rows are written to a new shared folder, so that the median
+    rounds and later fitting passes read them instead of repeating the scan and
+    join, while another run on the same inputs sees what they hold by then.
     """
     staged = with_raw_age(with_birth_dates(enriched_buyers(buyers, listings)), config)
     if cache:
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        path = f"{work_dir(staged.sparkSession, 'joined-buyers')}/table"
+        staged.write.parquet(path)
+        staged = staged.sparkSession.read.schema(staged.schema).parquet(path)
     found = dict(medians) if medians is not None else fill_medians(staged)
     table = staged.withColumns({
         "avg_sale_price": F.coalesce(

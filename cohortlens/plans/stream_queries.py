@@ -12,9 +12,9 @@ def listing_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the rollup stream over the transaction files of ``data_dir`` until
     every file present is processed, then returns the rollup table."""
     base = work_dir(spark, "listing_stream_rollup")
-    query = start_listing_rollup(
-        spark, data_dir, f"{base}/table", f"{base}/checkpoint", file_glob="listings.parquet"
-    )
+    # As a pattern, the path may name one file as well as a folder of part files.
+    feed = f"{data_dir.rstrip('/')}/listings.parque[t]"
+    query = start_listing_rollup(spark, feed, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

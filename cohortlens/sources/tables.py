@@ -26,13 +26,15 @@ def read_delimited(
     path: str,
     schema: T.StructType | None = None,
     missing_tokens: tuple[str, ...] = DEFAULT_CONFIG.missing_tokens,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """A headed, comma-separated file; quoted fields may contain doubled quotes.
+    """A headed, comma-separated file; quoted fields may contain doubled quotes, and
+    with ``multi_line`` line ends, at the price of one task per file.
 
     With ``schema`` the columns are typed by name, otherwise types are inferred.
     String fields equal to a missing token become null.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is None:
         df = reader.option("inferSchema", True).csv(path)
         return df.select(*[
@@ -41,8 +43,7 @@ def read_delimited(
             else F.col(f.name)
             for f in df.schema.fields
         ])
-    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    df = reader.schema(as_text).csv(path)
+    df = reader.csv(path)
     return df.select(*[
         null_if_token(F.col(f.name), missing_tokens).cast(f.dataType).alias(f.name)
         for f in schema.fields
