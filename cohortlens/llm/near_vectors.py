@@ -2,8 +2,8 @@
 
 Each shard holds a graph in layers, every layer a sparser one above the last. A search
 walks down the layers and keeps a beam of the nearest vectors seen. Every vector is
-searched in every shard, many at once. A beam that is full of links is widened, and so
-are all beams until an audit against brute force finds enough of the links.
+searched in every shard, many at once. Beams are widened until an audit against brute
+force finds enough of the links, and further where one is full of links.
 """
 
 from __future__ import annotations
@@ -20,16 +20,18 @@ from cohortlens.llm.staging import staged
 
 DEGREE = 24
 BUILD_BEAM = 48
-SEARCH_BEAM = 48
+SEARCH_BEAM = 16
 #: Rows of a shard or of a block of queries at most, about; there are SHARDS shards at least.
 SHARD_ROWS = 100_000
 SHARDS = 6
-QUERY_ROWS = 25_000
+QUERY_ROWS = 10_000
 #: Queries per block and shard that the audit repeats by brute force, and the share of
 #: their links that the search must have found.
 AUDIT_QUERIES = 500
 AUDIT_RECALL = 0.99
 STEP = 256
+#: Single precision is off by less than this.
+MARGIN = 1e-4
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -123,7 +125,7 @@ class LayeredGraph:
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the ``beam`` nearest points met per query, -1 and -2 for none."""
-        ids = np.full((len(queries), beam), -1)
+        ids = np.full((len(queries), beam), -1, np.int32)
         sims = np.full((len(queries), beam), -2, np.float32)
         for low in range(0, len(queries), STEP):
             part = queries[low : low + STEP].astype(np.float32)
@@ -135,54 +137,75 @@ class LayeredGraph:
         return ids, sims
 
     def _walk(self, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.arange(len(queries))[:, None]
-        seen = np.zeros((len(queries), len(self.points) + 1), bool)
-        seen[:, -1] = True
-        ids, sims = np.full((len(queries), beam), -1), np.full((len(queries), beam), -2, np.float32)
-        spent = np.ones((len(queries), beam), bool)
-        fresh = start
+        """The beam of each query, best first, once the links of all its points were followed."""
+        out_ids, out_sims = np.full((len(queries), beam), -1, np.int32), np.full((len(queries), beam), -2, np.float32)
+        ids, sims, spent = out_ids.copy(), out_sims.copy(), np.ones((len(queries), beam), bool)
+        # Where a point was met first; the last column stands for missing links.
+        met = np.zeros((len(queries), len(self.points) + 1), np.int32)
+        met[:, -1] = 1
+        active, fresh, ahead = np.arange(len(queries)), start, max(2, beam // 16)
         while True:
-            new = ~seen[rows, fresh]
-            for j in range(1, fresh.shape[1]):
-                new[:, j] &= ~(fresh[:, :j] == fresh[:, j : j + 1]).any(1)
-            seen[rows, fresh] = True
-            sim = np.einsum("qd,qmd->qm", queries, self.points[fresh])
-            all_ids = np.concatenate([ids, fresh], 1)
+            at, place = active[:, None], np.arange(1, fresh.shape[1] + 1)
+            new = met[at, fresh] == 0
+            met[at, fresh] = place
+            new &= met[at, fresh] == place
+            sim = np.matmul(self.points[fresh], queries[active][:, :, None])[:, :, 0]
             all_sims = np.concatenate([sims, np.where(new, sim, -2)], 1)
-            all_spent = np.concatenate([spent, ~new], 1)
-            top = np.argsort(-all_sims, axis=1, kind="stable")[:, :beam]
-            ids, sims, spent = (np.take_along_axis(x, top, 1) for x in (all_ids, all_sims, all_spent))
-            if spent.all():
-                return np.where(sims > -2, ids, -1), sims
-            # The two best points whose links were not followed yet; none left counts as spent.
-            ahead = np.argsort(spent, axis=1, kind="stable")[:, :2]
-            idle = np.take_along_axis(spent, ahead, 1)
-            fresh = links[np.take_along_axis(ids, ahead, 1)]
-            fresh = np.where(idle[:, :, None], -1, fresh).reshape(len(queries), -1)
-            np.put_along_axis(spent, ahead, True, 1)
-
-
-def links_in_shard(graph: LayeredGraph, points: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, point) of a cosine of at least ``least``, checked in double precision."""
-    audited = np.linspace(0, len(queries) - 1, min(len(queries), AUDIT_QUERIES)).astype(int)
-    truth = int((queries[audited] @ points.T >= least).sum())
-    beam = SEARCH_BEAM
-    while True:
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        left, width = np.arange(len(queries)), min(beam, len(points))
-        while len(left):
-            ids, sims = graph.search(queries[left], width)
-            # A beam whose last point still is a link may have left out others.
-            full = (sims[:, -1] >= least - 1e-4) & (width < len(points))
-            row, column = np.nonzero((sims >= least - 1e-4) & ~full[:, None])
-            query, point = left[row], ids[row, column]
-            exact = np.einsum("nd,nd->n", queries[query], points[point]) >= least
-            found.append((query[exact], point[exact]))
-            left, width = left[full], min(2 * width, len(points))
-        query, point = (np.concatenate(x) for x in zip(*found))
-        if np.isin(query, audited).sum() >= AUDIT_RECALL * truth or beam >= len(points):
-            return query, point
+            top = np.argsort(-all_sims, axis=1)[:, :beam]
+            sims = np.take_along_axis(all_sims, top, 1)
+            ids = np.take_along_axis(np.concatenate([ids, fresh], 1), top, 1)
+            spent = np.take_along_axis(np.concatenate([spent, ~new], 1), top, 1)
+            done = spent.all(1)
+            if done.any():
+                out_ids[active[done]], out_sims[active[done]] = np.where(sims[done] > -2, ids[done], -1), sims[done]
+                active, ids, sims, spent = (x[~done] for x in (active, ids, sims, spent))
+                if not len(active):
+                    return out_ids, out_sims
+            # The best points whose links were not followed yet; places without one stay idle.
+            following = np.argsort(spent, axis=1, kind="stable")[:, :ahead]
+            idle = np.take_along_axis(spent, following, 1)
+            fresh = links[np.take_along_axis(ids, following, 1)]
+            fresh = np.where(idle[:, :, None], -1, fresh).reshape(len(active), -1)
+            np.put_along_axis(spent, following, True, 1)
+
+
+def links_in_shard(graph: LayeredGraph, points: np.ndarray, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, point) of a cosine of at least ``least``; double precision decides close cases."""
+    found = []
+    left, width = np.arange(len(queries)), min(beam, len(points))
+    while len(left):
+        ids, sims = graph.search(queries[left], width)
+        # A beam whose last point still is a link may have left out others.
+        full = (sims[:, -1] >= least - MARGIN) & (width < len(points))
+        row, column = np.nonzero((sims >= least - MARGIN) & ~full[:, None])
+        query, point, linked = left[row], ids[row, column], sims[row, column] >= least + MARGIN
+        close = np.flatnonzero(~linked)
+        linked[close] = np.einsum("nd,nd->n", queries[query[close]], points[point[close]]) >= least
+        found.append((query[linked], point[linked]))
+        left, width = left[full], min(4 * width, len(points))
+    query, point = (np.concatenate(x) for x in zip(*found))
+    return query, point
+
+
+def audited_beam(graph: LayeredGraph, points: np.ndarray, queries: np.ndarray, least: float) -> int:
+    """The first beam with which some of the queries find enough of what brute force finds."""
+    audited = queries[np.linspace(0, len(queries) - 1, min(len(queries), AUDIT_QUERIES)).astype(int)]
+    truth, beam = int((audited @ points.T >= least).sum()), SEARCH_BEAM
+    while beam < len(points) and len(links_in_shard(graph, points, audited, least, beam)[0]) < AUDIT_RECALL * truth:
         beam *= 2
+    return beam
+
+
+def joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` once the groups of a[i] and b[i] are one; a group's label is its smallest member."""
+    while True:
+        x, y = label[a], label[b]
+        if (x == y).all():
+            return label
+        label = label.copy()
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -207,28 +230,39 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     def search(index: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if index.empty or rows.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        ids, points, graph = pickle.loads(index["index"].iat[0])
-        query, point = links_in_shard(graph, points, unit_rows(rows["embedding"]), least)
-        a, b = rows["vec_id"].to_numpy()[query], ids[point]
-        return pd.DataFrame({"a": a[a != b], "b": b[a != b]})
+            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
+        point_ids, points, graph = pickle.loads(index["index"].iat[0])
+        queries, n = unit_rows(rows["embedding"]), len(rows)
+        beam = audited_beam(graph, points, queries, least)
+        ids = np.concatenate([rows["vec_id"].to_numpy(), point_ids])
+        label, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for low in range(0, n, STEP):
+            query, point = links_in_shard(graph, points, queries[low : low + STEP], least, beam)
+            query, point = query + low, point + n
+            other = ids[query] != ids[point]
+            counts += np.bincount(query[other], minlength=len(ids))
+            label = joined(label, query, point)
+        linked = (ids != ids[label]) | (counts > 0)
+        return pd.DataFrame({"a": ids[linked], "b": ids[label[linked]], "n": counts[linked]})
 
+    # More partitions than groups, and a set number of them, keep small but slow groups apart.
+    by_shard, keys = ["length", "shard"], ["length", "shard", "block"]
     graphs = staged(
-        sharded.groupBy("length", "shard").applyInPandas(build, "length int, shard int, index binary"), "vector-graphs"
+        sharded.repartition(4 * shards, *by_shard).groupBy(*by_shard)
+        .applyInPandas(build, "length int, shard int, index binary"), "vector-graphs"
     )
     block = F.pmod(F.shiftright(place, 20), F.lit(max(blocks, 1))).cast("int").alias("block")
     each_block = F.explode(F.sequence(F.lit(0), F.lit(max(blocks - 1, 0)))).alias("block")
     each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    keys = ["length", "shard", "block"]
+    tasks = 4 * shards * max(blocks, 1)
+    # Each task tells a vector's number of links, and ties it to one vector of its group.
     found = staged(
-        graphs.select("*", each_block).groupBy(*keys)
-        .cogroup(usable.select("*", length, block, each_shard).groupBy(*keys))
-        .applyInPandas(search, "a bigint, b bigint"),
+        graphs.select("*", each_block).repartition(tasks, *keys).groupBy(*keys)
+        .cogroup(usable.select("*", length, block, each_shard).repartition(tasks, *keys).groupBy(*keys))
+        .applyInPandas(search, "a bigint, b bigint, n bigint"),
         "vector-links",
     )
-    # Either end may have found a link.
-    links = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    counts = links.groupBy("a").agg(F.count("*").alias("n"))
+    counts = found.groupBy("a").agg(F.sum("n").alias("n"))
     own = F.coalesce("component", "vec_id")
     return (
         vectors.select("vec_id").join(counts, F.col("vec_id") == F.col("a"), "left")
