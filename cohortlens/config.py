@@ -67,6 +67,8 @@ class SegmentationConfig:
     n_init: int = 15
     seed: int = 42
     max_iter: int = 300
+    # Rows whose silhouette the k sweep averages, drawn at random; each is compared with all rows.
+    silhouette_anchors: int = 20_000
     sample_size: int = 300
     max_leaves: int = 300
     cut_fraction: float = 0.6

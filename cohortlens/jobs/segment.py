@@ -1,8 +1,8 @@
 """Batch job: segment the buyers of one input folder and write the results.
 
-    spark-submit --py-files cohortlens.zip cohortlens/jobs/segment.py --input IN --output OUT [--k 4] [--no-sweep]
+    spark-submit --py-files cohortlens.zip cohortlens/jobs/segment.py --input IN --output OUT [--no-sweep]
 
-IN holds ``buyers.parquet`` and ``listings.parquet``. OUT receives
+IN holds ``buyers.parquet`` and ``listings.parquet``. OUT, a new folder, receives
 ``cluster_summary`` (one CSV file, cluster first), ``clients_with_clusters``
 (every scored buyer, CSV part files), ``k_sweep``, ``merge_tree`` (Ward tree over weighted micro-clusters) and
 ``merge_tree_groups`` (each buyer's group after cutting that tree).
@@ -12,7 +12,6 @@ IN holds ``buyers.parquet`` and ``listings.parquet``. OUT receives
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import logging
 
 from pyspark.sql import functions as F
@@ -28,22 +27,20 @@ from cohortlens.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder with the input Parquet tables")
-    parser.add_argument("--output", required=True, help="folder for the results")
-    parser.add_argument("--k", type=int, default=DEFAULT_CONFIG.k, help="number of segments")
+    parser.add_argument("--output", required=True, help="new folder for the results")
     parser.add_argument("--no-sweep", action="store_true", help="skip the k = 2..8 sweep")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
 
     spark = build_session("cohortlens-segment", args.master)
-    config = dataclasses.replace(DEFAULT_CONFIG, k=args.k)
-    stages = BuyerStages(spark, args.input, config)
+    stages = BuyerStages(spark, args.input)
     result = run_segmentation(stages, sweep=not args.no_sweep, output_dir=args.output)
     leaves, membership = micro_clusters(stages)
     tree = ward_tree(leaves)
-    tree.write.mode("overwrite").parquet(f"{args.output}/merge_tree")
-    groups = cut_tree(tree, leaves.count(), config.cut_fraction)
-    membership.join(F.broadcast(groups), "leaf").write.mode("overwrite").parquet(
+    tree.write.parquet(f"{args.output}/merge_tree")
+    groups = cut_tree(tree, leaves.count(), DEFAULT_CONFIG.cut_fraction)
+    membership.join(F.broadcast(groups), "leaf").write.parquet(
         f"{args.output}/merge_tree_groups"
     )
     for row in result.summary.orderBy("cluster").collect():

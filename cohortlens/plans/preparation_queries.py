@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators import encode, prepare
+from cohortlens.operators import encode, feed_checks, prepare
 from cohortlens.operators.medians import approx_medians, exact_medians
 from cohortlens.plans.stages import PREPARED_COLUMNS, BuyerStages
+from cohortlens.sources.schemas import BUYERS
 
 
 def typed_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,25 @@ def input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prepared_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and nulls per column of the buyers after preparation."""
+    return prepare.table_audit(BuyerStages(spark, data_dir).prepared, "prepared").drop("table_name")
+
+
+def late_listing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of transactions recorded 30 or more days after the sale, per property type."""
+    return feed_checks.late_share(BuyerStages(spark, data_dir).listings)
+
+
+def buyer_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of buyers who are registered with differing answers, and what differs."""
+    names = [f.name for f in BUYERS.fields]
+    answers = [c for c in names if c not in ("client_id", "registered_at")]
+    return feed_checks.differing_records(
+        BuyerStages(spark, data_dir).buyers.select(*names), "client_id", answers
+    )
+
+
 def owned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that name a buyer."""
     return prepare.owned_listings(BuyerStages(spark, data_dir).listings)
@@ -101,7 +121,7 @@ def buyer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gender spelling with its code in sorted order; null, if present, last."""
-    genders = BuyerStages(spark, data_dir).prepared.select("gender").distinct()
+    genders = BuyerStages(spark, data_dir).buyers.select("gender").distinct()
     order = Window.orderBy(F.col("gender").asc_nulls_last())
     return genders.select("gender", (F.row_number().over(order) - 1).cast("int").alias("gender_enc"))
 
@@ -109,7 +129,7 @@ def gender_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def dummy_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and referral-channel levels; all but the first become features."""
     st = BuyerStages(spark, data_dir)
-    return encode.level_table(st.prepared, {
+    return encode.level_table(st.buyers, {
         "region": st.config.region_prefix, "referral_channel": st.config.channel_prefix,
     })
 
@@ -139,7 +159,8 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "typed_buyers", "typed_listings", "input_audit", "owned_listings", "buyer_rollup",
+    "typed_buyers", "typed_listings", "input_audit", "prepared_audit", "late_listing_share",
+    "buyer_repeats", "owned_listings", "buyer_rollup",
     "enriched_buyers", "buyer_medians", "approx_buyer_medians", "parsed_birth_dates",
     "buyer_ages", "prepared_buyers", "buyer_flags", "gender_codes", "dummy_levels",
     "feature_names", "feature_matrix", "feature_moments", "scaled_features", "PREPARED_COLUMNS",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import profile, reports, selections
+from cohortlens.operators import encode, profile, reports, selections
 from cohortlens.operators.quality import inertia_by_cluster, silhouette_scores
 from cohortlens.plans.stages import BuyerStages
 from cohortlens.session import work_dir
@@ -70,7 +70,8 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer rows per stand-in cluster."""
-    return reports.cluster_sizes(BuyerStages(spark, data_dir).standin)
+    flagged = encode.buyer_flags(BuyerStages(spark, data_dir).buyers)
+    return reports.cluster_sizes(profile.standin_clusters(flagged))
 
 
 def _labels(st: BuyerStages) -> list[str]:
@@ -120,14 +121,14 @@ def age_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyer rows per referral channel, most common first."""
-    counts = reports.value_counts(BuyerStages(spark, data_dir).prepared, "referral_channel")
+    counts = reports.value_counts(BuyerStages(spark, data_dir).buyers, "referral_channel")
     return counts.select("referral_channel", "clients", "rank")
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen countries with the most buyer rows."""
     st = BuyerStages(spark, data_dir)
-    return reports.top_values(st.prepared, "country", st.config.top_countries)
+    return reports.top_values(st.buyers, "country", st.config.top_countries)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class BuyerStages:
     # -- features ----------------------------------------------------------
     @cached_property
     def space(self) -> encode.FeatureSpace:
-        return encode.fit_feature_space(self.prepared, self.config)
+        return encode.fit_feature_space(self.buyers, self.config)
 
     @cached_property
     def encoded(self) -> DataFrame:

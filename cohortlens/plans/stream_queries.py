@@ -1,10 +1,11 @@
-"""Named query of the streaming transaction rollup."""
+"""Named queries of the streaming tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.session import work_dir
+from cohortlens.streaming.current_buyers import read_current_buyers, start_current_buyers
 from cohortlens.streaming.listing_rollup import read_rollup, start_listing_rollup
 
 
@@ -19,3 +20,14 @@ def listing_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     return read_rollup(spark, f"{base}/table")
+
+
+def current_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the feed of record versions to its end, then returns each buyer's current record."""
+    base = work_dir(spark, "current_buyers")
+    feed = f"{data_dir.rstrip('/')}/buyer_versions.parque[t]"
+    query = start_current_buyers(spark, feed, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_current_buyers(spark, f"{base}/table")

@@ -4,10 +4,9 @@ Transactions land as Parquet files in a folder (one or more per delivery, in
 arrival order). A Structured Streaming query reads new files, types them like
 the batch reader (a malformed price stops the query), and keeps running totals
 per buyer reference in the state store. Each micro-batch writes the totals of
-the buyers it changed into ``<table>/batch=<id>``, overwriting that folder if a
-batch is replayed, and the checkpoint records which files and batches are
-done; together this gives exactly-once results across restarts. Reading the
-table takes each buyer's row from its latest batch.
+the buyers it changed into ``<table>/batch=<id>``, and the checkpoint records which
+files and batches are done. Reading the table takes one row per buyer from its latest
+batch, so the equal rows that a replayed batch adds change nothing.
 """
 
 from __future__ import annotations
@@ -64,7 +63,7 @@ def start_listing_rollup(
     totals = running_totals(typed_listings(reader.parquet(source_dir), config))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{table_dir}/batch={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("update")
