@@ -1,12 +1,12 @@
-"""Removal of boilerplate: lines that many sites show among ever different text.
+"""Removal of boilerplate: lines that many sites show in texts unlike each other.
 
-The spread of a line is the number of distinct sites that show it. A HyperLogLog
-sketch per line hash estimates it, and the sketches of parts of the corpus merge by
-aggregation. Lines whose estimate lies near a limit are counted exactly.
+The spread of a line is the number of distinct sites that show it. HyperLogLog sketches
+per line hash single out the few lines that may spread far enough, and the sketches of
+parts of the corpus merge by aggregation. Those lines alone are then counted exactly.
 
-Copies of one document also carry their lines to many sites, but always among the
-same neighbours. So a second sketch counts the distinct neighbourhoods of a line,
-and text that merely was copied stays whole for a near-duplicate search to judge.
+Copies of one document also carry their lines to many sites, and small edits make each
+copy a text of its own. So texts that are near copies count once, however many there are:
+text that merely was copied stays whole for a near-duplicate search to judge.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.similarity_join import similar_documents
 from cohortlens.llm.staging import staged
 
 #: log2 of the buckets of a sketch; the relative standard error is 2.6 percent.
 SKETCH_BITS = 10
-#: Estimates within this part of a limit are counted exactly: six standard errors.
+#: Estimates may fall short of a limit by this part and still be counted exactly: six standard errors.
 BAND = 0.16
+#: Near copies share this percentage of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
 BLANK = " \t\r\f\v"
 
 
@@ -33,67 +37,51 @@ def _line_keys(text: Column) -> Column:
 
 
 def _shown_lines(documents: DataFrame, site_col: str) -> DataFrame:
-    """``line_key, site, around``: every line that is not blank, with a key of its neighbours."""
-    keyed = documents.select(
+    """``line_key, site, text_key``: the distinct lines of every document that are not blank."""
+    return documents.select(
+        F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line_key"),
         F.coalesce(F.col(f"`{site_col}`").cast("string"), F.lit("")).alias("site"),
-        _line_keys(F.col("text")).alias("keys"),
-    )
-    edge = F.array(F.lit(None).cast("bigint"))
-    return (
-        keyed.select("site", F.explode(F.arrays_zip(
-            F.col("keys").alias("line_key"),
-            F.concat(edge, F.col("keys")).alias("above"),
-            F.concat(F.slice("keys", F.lit(2), F.greatest(F.size("keys"), F.lit(1))), edge).alias("below"),
-        )).alias("line"))
-        .filter("line.line_key is not null")
-        .select("line.line_key", "site", F.xxhash64("line.above", "line.below").alias("around"))
-    )
+        F.xxhash64("text").alias("text_key"),
+    ).filter("line_key is not null")
 
 
-def widespread_lines(
-    documents: DataFrame, site_col: str = "source", min_sites: int = 10, min_variety: float = 0.5
-) -> DataFrame:
-    """``line_key, n_sites``: lines on at least ``min_sites`` distinct sites whose
-    neighbourhoods are distinct in at least ``min_variety`` of their places.
+def widespread_lines(documents: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
+    """``line_key, n_sites``: lines on at least ``min_sites`` distinct sites, and in as many
+    texts of which none is a near copy of another.
 
     Blank lines and null texts never count; a null site counts as one site."""
     shown = _shown_lines(documents, site_col)
-    sketched = (
+    likely = (
         shown.groupBy("line_key")
-        .agg(F.count("*").alias("places"),
-             F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"),
-             F.hll_sketch_agg("around", SKETCH_BITS).alias("arounds"))
-        .filter(F.col("places") >= min_sites)
-        .select("line_key", "places", F.hll_sketch_estimate("sites").alias("n_sites"),
-                F.hll_sketch_estimate("arounds").alias("n_around"))
+        .agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.hll_sketch_agg("text_key", SKETCH_BITS).alias("texts"))
+        .filter(F.least(F.hll_sketch_estimate("sites"), F.hll_sketch_estimate("texts")) >= min_sites * (1 - BAND))
+        .select("line_key")
     )
-    needed = F.col("places") * min_variety
-    estimates = staged(
-        sketched.filter((F.col("n_sites") >= min_sites * (1 - BAND)) & (F.col("n_around") >= needed * (1 - BAND))),
-        "line-estimates",
+    places = staged(shown.join(staged(likely, "likely-lines"), "line_key").distinct(), "line-places")
+    # One row per line and site, or line and group, then per line: no line's places meet in one task.
+    spread = staged(
+        places.select("line_key", "site").distinct().groupBy("line_key").agg(F.count("*").alias("n_sites"))
+        .filter(F.col("n_sites") >= min_sites), "spread-lines",
     )
-    clear = (F.col("n_sites") > min_sites * (1 + BAND)) & (F.col("n_around") > needed * (1 + BAND))
-    # One row per line and site, then per line: no line's places meet in one task.
-    near = shown.join(estimates.filter(~clear).select("line_key"), "line_key", "left_semi")
-    exact_sites = near.select("line_key", "site").distinct().groupBy("line_key").agg(F.count("*").alias("n_sites"))
-    exact_around = (
-        near.groupBy("line_key", "around").agg(F.count("*").alias("n"))
-        .groupBy("line_key").agg(F.count("*").alias("n_around"), F.sum("n").alias("places"))
+    holders = places.join(spread, "line_key").select("line_key", "text_key").distinct()
+    # Equal texts become one before the join, so a text with many copies stays a single row.
+    held = staged(
+        documents.select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+        .join(holders.select(F.col("text_key").alias("doc_id")).distinct(), "doc_id", "left_semi"), "line-holders",
     )
-    counted = (
-        exact_sites.join(exact_around, "line_key")
-        .filter((F.col("n_sites") >= min_sites) & (F.col("n_around") >= needed))
+    groups = similar_documents(held, COPY_WORDS, COPY_PERCENT)
+    varied = (
+        holders.join(groups, F.col("text_key") == F.col("doc_id")).select("line_key", "component_id").distinct()
+        .groupBy("line_key").agg(F.count("*").alias("n_groups")).filter(F.col("n_groups") >= min_sites)
     )
-    return estimates.filter(clear).select("line_key", "n_sites").unionByName(counted.select("line_key", "n_sites"))
+    return spread.join(varied, "line_key", "left_semi")
 
 
-def without_widespread_lines(
-    documents: DataFrame, site_col: str = "source", min_sites: int = 10, min_variety: float = 0.5
-) -> DataFrame:
+def without_widespread_lines(documents: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
     """``documents`` with its boilerplate lines cut from ``text`` and a last column
     ``n_lines_cut``. All rows and all other columns stay, repeated rows and null texts
     too; a text of nothing but boilerplate becomes empty. ``doc_id`` may repeat."""
-    spread = staged(widespread_lines(documents, site_col, min_sites, min_variety), "widespread-lines")
+    spread = staged(widespread_lines(documents, site_col, min_sites), "widespread-lines")
     found = (
         documents.select("doc_id", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line_key"))
         .join(spread.select("line_key"), "line_key")

@@ -85,6 +85,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
         assert r.text == (texts[r.doc_id] if r.doc_id >= 12 and r.doc_id != 26 else (texts[r.doc_id].replace(f"\n{menu}", "") if r.doc_id < 12 else ""))
 
 
+def test_a_block_of_boilerplate_goes_whole(spark):
+    block = "\n".join(["Home | About", "Terms of use", "All rights reserved."])
+    texts = [f"{prose(i, 30)}\n{block}" for i in range(12)]
+    out = line_spread.without_widespread_lines(frame(spark, texts, [f"s{i}" for i in range(12)])).collect()
+    assert {r.doc_id: r.text for r in out} == {i: prose(i, 30) for i in range(12)}
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_similarity_groups_equal_brute_force(spark, words, percent):
     rng, texts = random.Random(5), [*ODD, ""]
