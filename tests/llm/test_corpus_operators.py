@@ -92,6 +92,15 @@ def test_a_block_of_boilerplate_goes_whole(spark):
     assert {r.doc_id: r.text for r in out} == {i: prose(i, 30) for i in range(12)}
 
 
+def test_copies_neither_shield_boilerplate_nor_lose_their_lines(spark):
+    footer, body = "All rights reserved.", [prose(50 + i, 20) for i in range(10)]
+    pages = [prose(i, 30) for i in range(12)] + [prose(99, 30)] * 60
+    edited = ["\n".join([*body[: i % 10], f"{body[i % 10]} edit{i}", *body[i % 10 + 1 :]]) for i in range(40)]
+    texts = [f"{page}\n{footer}" for page in pages] + edited
+    out = line_spread.without_widespread_lines(frame(spark, texts, [f"s{i % 12}" for i in range(len(texts))])).collect()
+    assert {r.doc_id: r.text for r in out} == dict(enumerate(pages + edited))
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_similarity_groups_equal_brute_force(spark, words, percent):
     rng, texts = random.Random(5), [*ODD, ""]
