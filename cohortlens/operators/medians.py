@@ -39,7 +39,6 @@ def exact_medians(
     columns: Sequence[str],
     max_candidates: int = 200_000,
     accuracy: int = 10_000,
-    max_rounds: int = 8,
 ) -> dict[str, float | None]:
     """Exact median of each column over its non-null values.
 
@@ -65,19 +64,14 @@ def exact_medians(
         if r is None or r["n"] == 0:
             continue
         n = r["n"]
-        bracket = {"lo": None, "hi": None, "below": 0, "n": n,
-                   "r1": (n + 1) // 2, "r2": n // 2 + 1}
-        if r["nd"] > max_candidates // 2:
-            bracket.update(lo=r["q"][0], hi=r["q"][1], probe=True)
-        state[i] = bracket
+        # lo, hi, below and inb always describe a bracket that was counted and holds the middle.
+        state[i] = {"lo": None, "hi": None, "below": 0, "inb": n, "r1": (n + 1) // 2, "r2": n // 2 + 1,
+                    "slack": slack, "next": tuple(r["q"]) if r["nd"] > max_candidates // 2 else None}
 
     lo_inf, hi_inf = float("-inf"), float("inf")
-    for _ in range(max_rounds):
-        probing = {i: s for i, s in state.items() if s.get("probe")}
-        if not probing:
-            break
-        lo = _per_index({i: s["lo"] for i, s in probing.items()}, lo_inf)
-        hi = _per_index({i: s["hi"] for i, s in probing.items()}, hi_inf)
+    while probing := {i: s for i, s in state.items() if s["next"]}:
+        lo = _per_index({i: s["next"][0] for i, s in probing.items()}, lo_inf)
+        hi = _per_index({i: s["next"][1] for i, s in probing.items()}, hi_inf)
         inside = (F.col("v") >= lo) & (F.col("v") <= hi)
         rows = (
             long.where(F.col("i").isin(list(probing)))
@@ -89,30 +83,26 @@ def exact_medians(
             )
             .collect()
         )
-        refine = {}
         for r in rows:
             s = state[r["i"]]
-            covered = r["below"] < s["r1"] and r["below"] + r["inb"] >= s["r2"]
-            if not covered:
-                # The sketch missed the middle: fall back to the whole range.
-                s.update(lo=None, hi=None, below=0, probe=r["nd"] > max_candidates // 2)
-                continue
-            s["below"] = r["below"]
-            if r["nd"] <= max_candidates // 2:
-                s["probe"] = False
+            (lo_v, hi_v), s["next"] = s["next"], None
+            if r["below"] < s["r1"] and r["below"] + r["inb"] >= s["r2"]:
+                narrower = r["inb"] < s["inb"]
+                s.update(lo=lo_v, hi=hi_v, below=r["below"], inb=r["inb"])
+                if r["nd"] <= max_candidates // 2 or not narrower:
+                    continue
             else:
-                p1 = max(0.0, (s["r1"] - r["below"]) / r["inb"] - slack)
-                p2 = min(1.0, (s["r2"] - r["below"]) / r["inb"] + slack)
-                refine[r["i"]] = (p1, p2)
-        if refine:
+                # The sketch missed the middle: look further around it in the last bracket.
+                s["slack"] *= 4
+                if s["slack"] >= 0.5:
+                    continue
             # percentile_approx needs constant percentages, so refine one column at a time.
-            for i, (a, b) in refine.items():
-                s = state[i]
-                lo_v = lo_inf if s["lo"] is None else s["lo"]
-                hi_v = hi_inf if s["hi"] is None else s["hi"]
-                sub = long.where((F.col("i") == i) & (F.col("v") >= lo_v) & (F.col("v") <= hi_v))
-                q = sub.agg(F.percentile_approx("v", [a, b], accuracy * 10).alias("q")).first()["q"]
-                s.update(lo=q[0], hi=q[1])
+            p1 = max(0.0, (s["r1"] - s["below"]) / s["inb"] - s["slack"])
+            p2 = min(1.0, (s["r2"] - s["below"]) / s["inb"] + s["slack"])
+            lo_v = lo_inf if s["lo"] is None else s["lo"]
+            hi_v = hi_inf if s["hi"] is None else s["hi"]
+            sub = long.where((F.col("i") == r["i"]) & (F.col("v") >= lo_v) & (F.col("v") <= hi_v))
+            s["next"] = tuple(sub.agg(F.percentile_approx("v", [p1, p2], accuracy * 10).alias("q")).first()["q"])
 
     if not state:
         return {c: None for c in columns}

@@ -117,6 +117,11 @@ def test_empty_median_is_none(spark):
     assert exact_medians(df, ["v"]) == {"v": None}
 
 
+def test_exact_median_survives_many_narrowings(spark):
+    df = spark.range(2001).selectExpr("cast(id as double) v")
+    assert exact_medians(df, ["v"], max_candidates=20, accuracy=6) == {"v": 1000.0}
+
+
 def test_approx_median_within_rank_error(spark):
     values = [float(i) for i in range(10_001)]
     df = one_column(spark, values, "v double")
