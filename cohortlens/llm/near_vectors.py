@@ -25,8 +25,8 @@ SEARCH_BEAM = 16
 SHARD_ROWS = 100_000
 SHARDS = 6
 QUERY_ROWS = 10_000
-#: Queries per block and shard that the audit repeats by brute force, and the share of
-#: their links that the search must have found.
+#: Queries per block and shard that the audit repeats by brute force, and the share of its
+#: links to others that the search must have found for a query, on average.
 AUDIT_QUERIES = 500
 AUDIT_RECALL = 0.99
 STEP = 256
@@ -187,11 +187,25 @@ def links_in_shard(graph: LayeredGraph, points: np.ndarray, queries: np.ndarray,
     return query, point
 
 
-def audited_beam(graph: LayeredGraph, points: np.ndarray, queries: np.ndarray, least: float) -> int:
-    """The first beam with which some of the queries find enough of what brute force finds."""
-    audited = queries[np.linspace(0, len(queries) - 1, min(len(queries), AUDIT_QUERIES)).astype(int)]
-    truth, beam = int((audited @ points.T >= least).sum()), SEARCH_BEAM
-    while beam < len(points) and len(links_in_shard(graph, points, audited, least, beam)[0]) < AUDIT_RECALL * truth:
+def audited_beam(
+    graph: LayeredGraph, points: np.ndarray, queries: np.ndarray, least: float, own: np.ndarray | None = None
+) -> int:
+    """The first beam with which some of the queries find enough of what brute force finds.
+
+    Each query with links weighs the same, so a large group cannot hide the lost links of
+    pairs. ``own`` is each query's place among the points, or -1; links to it do not count."""
+    picked = np.linspace(0, len(queries) - 1, min(len(queries), AUDIT_QUERIES)).astype(int)
+    own = np.full(len(picked), -1) if own is None else own[picked]
+    audited, itself = queries[picked], np.flatnonzero(own >= 0)
+    linked = audited @ points.T >= least
+    linked[itself, own[itself]] = False
+    truth, beam = linked.sum(1), SEARCH_BEAM
+    some = truth > 0
+    while some.any() and beam < len(points):
+        query, point = links_in_shard(graph, points, audited, least, beam)
+        found = np.bincount(query[point != own[query]], minlength=len(picked))
+        if (found[some] / truth[some]).mean() >= AUDIT_RECALL:
+            break
         beam *= 2
     return beam
 
@@ -233,7 +247,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
             return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
         point_ids, points, graph = pickle.loads(index["index"].iat[0])
         queries, n = unit_rows(rows["embedding"]), len(rows)
-        beam = audited_beam(graph, points, queries, least)
+        own = pd.Index(point_ids).get_indexer(rows["vec_id"])
+        beam = audited_beam(graph, points, queries, least, own)
         ids = np.concatenate([rows["vec_id"].to_numpy(), point_ids])
         label, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for low in range(0, n, STEP):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import (
     chat_format, decontaminate, line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc,
 )
-from cohortlens.llm.near_vectors import near_vectors
+from cohortlens.llm.near_vectors import audited_beam, near_vectors
 
 DOCUMENTS = "doc_id long, text string, source string, row string"
 ODD = [None, "", " ", "one", "two words", "A aé 日本\n\n x\t y  z ", "w " * 3000]
@@ -171,6 +171,22 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(out[i].kept and out[i].n_links == 0 for i in (500, 501, 502, 503))
 
 
+def test_a_large_group_does_not_hide_lost_pairs():
+    points = np.eye(51)[[0] * 100 + [1 + i // 2 for i in range(100)]]
+
+    class Shortsighted:
+        """Finds everything, but with narrow beams only one vector of each pair."""
+
+        def search(self, queries, beam):
+            sims = queries @ points.T
+            if beam < 64:
+                sims[:, 101::2] = -2
+            ids = np.argsort(-sims, axis=1)[:, :beam]
+            return ids, np.take_along_axis(sims, ids, 1)
+
+    assert audited_beam(Shortsighted(), points, points, 0.95) == 64
+
+
 def test_archives_are_read_back_record_by_record(spark, scratch_dir):
     pages = [(3, "http://a.example/ x", "same"), (1, None, "same"), (2, "u", None), (4, "u", "é\r\n\r\nWARC/1.1\r\n"), (5, "u", "")]
     warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/in", "2024-01-01T00:00:00Z")
