@@ -26,8 +26,6 @@ MAX_TERMS = 5_000
 #: A term is kept when its link with the label is this strong (G squared; 25 is about five
 #: standard deviations), so chance finds among many thousand terms stay out.
 MIN_LINK = 25.0
-#: It must also be so many times as common among texts with the label.
-MIN_LIFT = 3.0
 BLOCK = 64
 _words = re.compile(r"\w+").findall
 
