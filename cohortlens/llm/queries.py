@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc
+from cohortlens.llm import (
+    decontaminate, language, line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc, whitening,
+)
 from cohortlens.llm.near_vectors import near_vectors as near_vectors_of
 from cohortlens.llm.staging import table, texts
 from cohortlens.session import work_dir
@@ -68,3 +70,22 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and where it begins."""
     return decontaminate.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; every fifth document by checksum is held out of learning."""
+    documents = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.detect_languages(documents, documents.select("doc_id", "text", "lang").filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four main components, each of variance 1.
+
+    Vectors count in whole steps of 1/256, so that sums and distances are exact."""
+    vector = F.col("embedding")
+    whole = F.transform(vector, lambda c: F.floor(c.cast("double") * 256))
+    unusable = F.exists(vector, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    given = table(spark, folder, "embeddings").filter(vector.isNotNull() & ~unusable).select("vec_id", whole.alias("x"))
+    return whitening.whitened(given).withColumn("deviation", F.col("deviation").try_cast("bigint"))
