@@ -31,7 +31,7 @@ DEPTH = len(LEVELS) + 1
 FIRST_DEPTH = 3
 NODE_WORDS = 60_000
 #: Pieces of the search that are in memory at a time.
-PIECE = 1 << 20
+PIECE = 1 << 17
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
 
@@ -97,7 +97,7 @@ class Letters:
         while done < len(order):
             # Words of like length are compared together, so a long one does not widen the rest.
             width = int(self.lengths[a[order[min(done + 4095, len(order) - 1)]]])
-            own = order[done : done + max(1, min(4096, PIECE * 8 // max(width, 1)))]
+            own = order[done : done + max(1, min(4096, PIECE * 64 // max(width, 1)))]
             done += len(own)
             x, y = a[own], b[own]
             length, more = self.lengths[x], self.lengths[y] - self.lengths[x]
