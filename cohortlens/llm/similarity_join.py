@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import components
-from cohortlens.llm.staging import staged, texts
+from cohortlens.llm.staging import slices, staged, texts
 
 #: Counters that estimate how many documents hold a shingle; one byte each reaches the tasks.
 COUNTERS = 1 << 19
-#: Bits of a filter that says which ids or shingles may matter; others are not shuffled.
-FILTER_BITS = 1 << 22
+#: A filter says which ids or shingles may matter; most others are not shuffled. It has so many
+#: bits per value, but never more than the second number (16 MB): beyond, it lets more through.
+BITS_PER_VALUE = 16
+MOST_BITS = 1 << 27
 #: The most matches a document may ask for.
 MOST_MATCHES = 4
 #: Comparing two sets costs about so many looks at a candidate.
@@ -31,7 +33,7 @@ COMPARE_COST = 20
 FREQUENT = 128
 #: Documents and shingles of half a block.
 BLOCK_DOCUMENTS = 400
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 400_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -79,19 +81,23 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _filter_of(values: DataFrame) -> np.ndarray:
-    """A bit for every value of a column of numbers; of bounded size, however many there are."""
+    """A bit for every value of a column of distinct numbers."""
+    bits = 1 << 12
+    while bits < min(BITS_PER_VALUE * values.count(), MOST_BITS):
+        bits *= 2
     value = F.col(values.columns[0])
-    place = value.bitwiseAND(FILTER_BITS - 1)
-    word = F.shiftright(place, 6).cast("int")
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    bit = F.expr(f"shiftleft(1L, cast(`{values.columns[0]}` & 63 as int))")
-    for row in values.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect():
-        words[row["word"]] = row["bits"]
+    word, bit = F.shiftright(value.bitwiseAND(bits - 1), 6).cast("int"), value.bitwiseAND(63).cast("int")
+    found = (
+        values.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    )
+    words = np.zeros(bits // 64, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
     return words.view(np.uint64)
 
 
 def _may_hold(words: np.ndarray, values: np.ndarray) -> np.ndarray:
-    place = values.astype(np.int64) & (FILTER_BITS - 1)
+    place = values.astype(np.int64) & (len(words) * 64 - 1)
     return (words[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
@@ -99,10 +105,9 @@ def _frequency_classes(given: DataFrame, words: int) -> np.ndarray:
     """For each counter, how far it exceeds a usual one, in half powers of two."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for low in range(0, len(batch), 500):
-                found = [_counter(shingle_set(text, words)) for text in batch["text"].iloc[low : low + 500]]
-                total += np.bincount(np.concatenate(found), minlength=COUNTERS)
+        for batch in slices(batches):
+            found = [_counter(shingle_set(text, words)) for text in batch["text"]]
+            total += np.bincount(np.concatenate(found), minlength=COUNTERS)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"counter": at, "n": total[at]})
 
@@ -126,7 +131,7 @@ def _described(given: DataFrame, words: int, percent: int) -> DataFrame:
     classes = given.sparkSession.sparkContext.broadcast(_frequency_classes(given, words))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text, words)
@@ -241,24 +246,21 @@ def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int)
 
     wanted = given.sparkSession.sparkContext.broadcast(_filter_of(members.select("node")))
 
-    def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[_may_hold(wanted.value, batch["doc_id"].to_numpy())]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "shingles": [shingle_set(text, words).tobytes() for text in batch["text"]]
-            })
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            yield batch[_may_hold(wanted.value, batch["doc_id"].to_numpy())]
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("node")
         ids = block["node"].to_numpy()
-        first = similar_in_block([np.frombuffer(s, np.uint64) for s in block["shingles"]], percent)
+        first = similar_in_block([shingle_set(text, words) for text in block["text"]], percent)
         linked = np.flatnonzero(first != np.arange(len(ids)))
         return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
 
+    # Texts travel rather than their sets, which are larger.
     return (
-        given.mapInPandas(with_sets, "doc_id bigint, shingles binary")
-        .join(dealt, F.col("doc_id") == F.col("node"))
-        .select("node", "component", "shingles", F.explode("blocks").alias("block"))
+        given.mapInPandas(likely, given.schema).join(dealt, F.col("doc_id") == F.col("node"))
+        .select("node", "component", "text", F.explode("blocks").alias("block"))
         .groupBy("component", "block.low", "block.high").applyInPandas(compare, "a bigint, b bigint")
     )
 
@@ -275,11 +277,13 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     described = _described(given, words, percent)
     keys = ["n_shingles", "key_a", "key_b"]
     filled = described.filter("n_shingles > 0")
-    equal = filled.groupBy(*keys).agg(F.min("doc_id").alias("first_id"))
+    # Tasks keep one of the equal sets that they hold, so a large group of copies hardly travels.
+    least = F.min(F.struct("doc_id", "first")).alias("least")
+    distinct = staged(filled.groupBy(*keys).agg(least).select("least.*", *keys), "distinct-sets")
     placed = staged(
-        filled.select("doc_id", *keys).join(equal, keys).select("doc_id", "n_shingles", "first_id"), "equal-sets"
+        filled.select("doc_id", *keys).join(distinct.select(*keys, F.col("doc_id").alias("first_id")), keys)
+        .select("doc_id", "n_shingles", "first_id"), "equal-sets",
     )
-    distinct = described.join(placed.filter("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
     groups = components(_verified_links(given, distinct, words, percent))
     return (
         placed.join(groups, F.col("first_id") == F.col("node"), "left")

@@ -3,6 +3,9 @@ reading one text column whatever else a table holds."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,14 @@ def texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, a few hundred at a time: what a task makes of long texts is
+    passed on before it fills the memory."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.iloc[low : low + rows]
+
+
 def read_bytes(path: str) -> bytes:
     """A small local model file, read by the driver and shipped to the tasks."""
     with open(path, "rb") as f:
