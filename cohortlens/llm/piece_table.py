@@ -20,7 +20,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from cohortlens.llm.staging import read_bytes, texts
+from cohortlens.llm.staging import read_bytes, slices, texts
 
 SPACE = "▁"
 #: Ways to cut a text where no piece may reach across, finest first.
@@ -28,8 +28,8 @@ CHUNKS = (
     f"{SPACE}*(?:[^\\W_]+|(?:[^\\w{SPACE}\n]|_)+)|{SPACE}+|\n",
     f"{SPACE}*[^{SPACE}]+|{SPACE}+",
 )
-CACHED_CHUNKS = 400_000
-CACHED_PAIRS = 2_000_000
+CACHED_CHUNKS = 200_000
+CACHED_PAIRS = 300_000
 
 
 class PieceCodec:
@@ -156,9 +156,9 @@ def encode_documents(documents: DataFrame, model_path: str, with_text: bool = Fa
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = codec_for(model.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [[*codec.encode(text), codec.end_id] for text in batch["text"]]
-            out = {"doc_id": batch["doc_id"], "ids": ids}
+            out = {"doc_id": batch["doc_id"].to_numpy(), "ids": ids}
             if with_text:
                 out["decoded"] = [codec.decode(x) for x in ids]
             yield pd.DataFrame(out)
@@ -174,7 +174,7 @@ def piece_digests(documents: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = codec_for(model.value)
         names = [str(i) for i in range(len(codec.surface))]
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = [*codec.encode(text), codec.end_id]
