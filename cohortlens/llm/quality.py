@@ -157,8 +157,9 @@ def quality_scores(documents: DataFrame, fit_documents: int = FIT_DOCUMENTS) ->
                 rows.append((label, hashed_features(text, measured).tobytes()))
             yield pd.DataFrame(rows, columns=["label", "features"])
 
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    picked = given.filter(bucket).mapInPandas(examples, "label double, features binary").toPandas()
+    # A 63-bit hash against a threshold: no share is too small for it.
+    near = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) <= min(int(share * 2**63), 2**63 - 1)
+    picked = given.filter(near).mapInPandas(examples, "label double, features binary").toPandas()
     matrix = np.frombuffer(b"".join(picked["features"]), np.float32).reshape(-1, FEATURES)
     weights = fit_linear(matrix, picked["label"].to_numpy(np.float32))
 

@@ -130,7 +130,7 @@ def example_index(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_ter
     the id. Rows without a label teach nothing."""
     given = examples.filter(F.col("label").isNotNull()).select("doc_id", "text", "label")
     share = min(1.0, max_examples / max(given.select("label").count(), 1))
-    picked = given.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = given.filter(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) <= min(int(share * 2**63), 2**63 - 1))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,7 +144,9 @@ def example_index(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_ter
     sizes = {r["label"]: r["n"] for r in counted.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_label, n_rest = float(sizes.get(1, 0)), float(sum(n for label, n in sizes.items() if label != 1))
     if not n_label or not n_rest:
-        return ExampleIndex([], [], [], {})
+        # Labels of one kind tell no terms apart: every text gets their share.
+        rows = counted.select("doc_id", "label").collect()
+        return ExampleIndex([r["doc_id"] for r in rows], [int(r["label"] == 1) for r in rows], [{} for _ in rows], {})
     seen = counted.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum((F.col("label") == 1).cast("double")).alias("with_label"), F.count("*").cast("double").alias("texts")
     )

@@ -157,6 +157,23 @@ def test_toxicity_equals_exhaustive_search_and_separates(spark):
     assert out[2] > 0.5 and max(out[0], out[1], out[3]) < 0.5
 
 
+def test_labels_of_one_kind_give_their_share(spark):
+    for label in (0, 1):
+        examples = spark.createDataFrame([(i, prose(i, 9), label) for i in range(40)], "doc_id long, text string, label int")
+        scores = [r.score for r in toxicity.toxicity_scores(frame(spark, [None, prose(3, 9)]), examples).collect()]
+        assert all((s >= 0.5) == bool(label) for s in scores)
+
+
+def test_frequent_shingles_and_full_filters_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "FREQUENT", 5)
+    monkeypatch.setattr(similarity_join, "MOST_BITS", 1 << 12)
+    monkeypatch.setattr(similarity_join, "BLOCK_DOCUMENTS", 7)
+    base = prose(1, 60).split()
+    texts = [" ".join([*base[:i], f"new{i}", *base[i + 1 :]]) for i in range(0, 60, 2)] + [prose(100 + i, 60) for i in range(30)]
+    out = {r.doc_id: r.component_id for r in similarity_join.similar_documents(frame(spark, texts), 3, 80).collect()}
+    assert out == {i: 0 if i < 30 else i for i in range(60)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
