@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortlens.operators import encode, feed_checks, prepare
 from cohortlens.operators.medians import approx_medians, exact_medians
 from cohortlens.plans.stages import PREPARED_COLUMNS, BuyerStages
-from cohortlens.sources.schemas import BUYERS
+from cohortlens.sources import tables
+from cohortlens.sources.quoted import read_quoted
+from cohortlens.sources.schemas import BUYERS, LISTINGS_RAW
 
 
 def typed_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +116,14 @@ def prepared_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return BuyerStages(spark, data_dir).prepared
 
 
+def prepared_buyers_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from headed CSV: ``buyers.csv`` and ``listings.csv``, each a file or a folder of files."""
+    raw = {name: read_quoted(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
+           for name, schema in (("buyers", BUYERS), ("listings", LISTINGS_RAW))}
+    buyers, listings = tables.typed_buyers(raw["buyers"]), tables.typed_listings(raw["listings"])
+    return BuyerStages(spark, data_dir, buyers=buyers, listings=listings).prepared
+
+
 def buyer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four 0/1 buyer traits."""
     return BuyerStages(spark, data_dir).flagged.select("client_id", *encode.FLAG_COLUMNS)

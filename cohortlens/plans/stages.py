@@ -28,13 +28,19 @@ PREPARED_COLUMNS = (
 
 
 class BuyerStages:
-    """Lazily built stages of the segmentation workflow over one input folder."""
+    """Lazily built stages of the segmentation workflow over one input folder, or over typed
+    ``buyers`` and ``listings`` that are given instead of the folder's."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 config: SegmentationConfig = DEFAULT_CONFIG):
+                 config: SegmentationConfig = DEFAULT_CONFIG,
+                 buyers: DataFrame | None = None, listings: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
+        if buyers is not None:
+            self.buyers = buyers
+        if listings is not None:
+            self.listings = listings
 
     # -- inputs ------------------------------------------------------------
     @cached_property
