@@ -149,3 +149,20 @@ def named_summary(profile: DataFrame, names: DataFrame) -> DataFrame:
     return profile.join(names.select("cluster", "label"), "cluster").select(
         *PROFILE_COLUMNS, "label"
     )
+
+
+def segment_sales(labeled: DataFrame, listings: DataFrame) -> DataFrame:
+    """``label, sale_year, property_type, transactions, total_price, avg_price`` of each segment.
+
+    Transactions are summed per buyer, year and type before they meet the segments, so a buyer
+    with a large share of them is a few rows. A buyer counts once in each segment that holds
+    one of the buyer's rows; years are those of UTC."""
+    year = F.year(F.to_utc_timestamp("sale_date", F.current_timezone()))
+    bought = listings.groupBy(F.col("client_ref").alias("client_id"), year.alias("sale_year"), "property_type").agg(
+        F.count("*").alias("transactions"), F.sum("sale_price").alias("price"), F.count("sale_price").alias("priced")
+    )
+    owners = labeled.select("client_id", F.col("cluster_label").alias("label")).distinct()
+    return bought.join(owners, "client_id").groupBy("label", "sale_year", "property_type").agg(
+        F.sum("transactions").alias("transactions"), F.coalesce(F.sum("price"), F.lit(0.0)).alias("total_price"),
+        (F.sum("price") / F.nullif(F.sum("priced"), F.lit(0))).alias("avg_price"),
+    )

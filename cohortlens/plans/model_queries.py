@@ -50,6 +50,20 @@ def pca_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def selection_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of both scatter charts for every view of the saved selections.
+
+    Selections of equal terms share a view; which one belongs to which is written as a table."""
+    st = BuyerStages(spark, data_dir)
+    selections.selection_views(st.selections).write.parquet(f"{work_dir(spark, 'selection-views')}/table")
+    fit = fit_pca(st.scaled_stable, "scaled", 2)
+    return selections.rows_per_view(
+        st.scaled_standin, selections.view_index(st.standin_labeled, st.selections), "client_id",
+        F.col("cluster_label").alias("label"), "age", (F.col("avg_sale_price") / 1000.0).alias("price_k"),
+        project(F.col("scaled"), fit, 0).alias("pca1"), project(F.col("scaled"), fit, 1).alias("pca2"),
+    )
+
+
 # -- sampling and k-means ---------------------------------------------------------
 
 def buyer_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,3 +223,15 @@ def selection_referral_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.selection_top_values(
         st.standin_labeled, st.selections, "referral_channel", None
     ).select("selection_id", "referral_channel", "clients", "rank")
+
+
+def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching buyers, segments and transactions of each saved selection."""
+    st = BuyerStages(spark, data_dir)
+    return selections.selection_kpis(st.standin_labeled, st.listings, st.selections)
+
+
+def segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions and money of each segment per year and property type."""
+    st = BuyerStages(spark, data_dir)
+    return profile.segment_sales(st.standin_labeled, st.listings)
