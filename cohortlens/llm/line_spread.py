@@ -7,6 +7,10 @@ parts of the corpus merge by aggregation. Those lines alone are then counted exa
 Copies of one document also carry their lines to many sites, and small edits make each
 copy a text of its own. So texts that are near copies count once, however many there are:
 text that merely was copied stays whole for a near-duplicate search to judge.
+
+Short pages under one long footer look like near copies too. So a text that is mostly
+widespread lines is compared by what else it holds, unless that is a line of the others
+with an edit.
 """
 
 from __future__ import annotations
@@ -25,24 +29,60 @@ BAND = 0.16
 COPY_WORDS = 5
 COPY_PERCENT = 80
 BLANK = " \t\r\f\v"
+#: From this share of widespread lines on, two texts can be near copies by those lines alone.
+MOSTLY = 0.75
 
 
-def _line_keys(text: Column) -> Column:
-    """A 64-bit key per line, outer white space aside; null for a blank line."""
-    def key(line: Column) -> Column:
-        bare = F.btrim(line, F.lit(BLANK))
-        return F.when(bare != "", F.xxhash64(bare))
+def _line_key(line: Column) -> Column:
+    """A 64-bit key of a line, outer white space aside; null for a blank one."""
+    bare = F.btrim(line, F.lit(BLANK))
+    return F.when(bare != "", F.xxhash64(bare))
+
 
-    return F.transform(F.split(text, "\n", -1), key)
+def _line_keys(text: Column) -> Column:
+    return F.transform(F.split(text, "\n", -1), _line_key)
 
 
 def _shown_lines(documents: DataFrame, site_col: str) -> DataFrame:
-    """``line_key, site, text_key``: the distinct lines of every document that are not blank."""
+    """``line_key, line_chars, site, text_key, text_chars``: the distinct lines of every document
+    that are not blank."""
+    line = F.transform(F.split("text", "\n", -1), lambda x: F.struct(_line_key(x).alias("line_key"), F.length(x).alias("line_chars")))
     return documents.select(
-        F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line_key"),
+        F.explode(F.array_distinct(line)).alias("line"),
         F.coalesce(F.col(f"`{site_col}`").cast("string"), F.lit("")).alias("site"),
-        F.xxhash64("text").alias("text_key"),
-    ).filter("line_key is not null")
+        F.xxhash64("text").alias("text_key"), F.length("text").alias("text_chars"),
+    ).select("line.*", "site", "text_key", "text_chars").filter("line_key is not null")
+
+
+def _runs(words: Column) -> Column:
+    """Keys of all runs of three words; of fewer words, of all of them."""
+    last = F.greatest(F.size(words) - 2, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, F.lit(3))))
+
+
+def _own_parts(held: DataFrame, holders: DataFrame) -> DataFrame:
+    """``own_id, own_key``: for texts that are mostly widespread lines, a key of the rest, if it is new.
+
+    It is not if half of its runs of words stand in widespread lines, as in a copy with an edit."""
+    mostly = (
+        holders.groupBy(F.col("text_key").alias("own_id"))
+        .agg(F.collect_set("line_key").alias("keys"), (F.sum("line_chars") >= MOSTLY * F.first("text_chars")).alias("mostly"))
+        .filter("mostly").select("own_id", "keys")
+    )
+    lines = staged(
+        held.join(mostly, F.col("doc_id") == F.col("own_id"))
+        .select("own_id", "keys", F.filter(F.split("text", "\n", -1), lambda x: _line_key(x).isNotNull()).alias("lines"))
+        .select("own_id", "lines", F.filter("lines", lambda x: ~F.array_contains("keys", _line_key(x))).alias("rest")),
+        "mostly-shared-texts",
+    )
+    shared = lines.select(F.explode(F.array_except("lines", "rest")).alias("line")).distinct()
+    known = shared.select(F.explode(_runs(F.split("line", r"\s+"))).alias("run")).distinct().withColumn("known", F.lit(1))
+    own = lines.filter(F.size("rest") > 0).select("own_id", F.array_join("rest", "\n").alias("own"))
+    runs = own.select("own_id", F.xxhash64("own").alias("own_key"), F.explode(_runs(F.split("own", r"\s+"))).alias("run"))
+    return (
+        runs.join(known, "run", "left").groupBy("own_id", "own_key").agg((F.count("known") * 2 < F.count("*")).alias("new"))
+        .filter("new").select("own_id", "own_key")
+    )
 
 
 def widespread_lines(documents: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
@@ -63,7 +103,7 @@ def widespread_lines(documents: DataFrame, site_col: str = "source", min_sites:
         places.select("line_key", "site").distinct().groupBy("line_key").agg(F.count("*").alias("n_sites"))
         .filter(F.col("n_sites") >= min_sites), "spread-lines",
     )
-    holders = places.join(spread, "line_key").select("line_key", "text_key").distinct()
+    holders = places.join(spread, "line_key").select("line_key", "line_chars", "text_key", "text_chars").distinct()
     # Equal texts become one before the join, so a text with many copies stays a single row.
     held = staged(
         documents.select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"])
@@ -71,7 +111,8 @@ def widespread_lines(documents: DataFrame, site_col: str = "source", min_sites:
     )
     groups = similar_documents(held, COPY_WORDS, COPY_PERCENT)
     varied = (
-        holders.join(groups, F.col("text_key") == F.col("doc_id")).select("line_key", "component_id").distinct()
+        holders.join(groups, F.col("text_key") == F.col("doc_id")).join(_own_parts(held, holders), F.col("text_key") == F.col("own_id"), "left")
+        .select("line_key", F.coalesce("own_key", "component_id").alias("text_group")).distinct()
         .groupBy("line_key").agg(F.count("*").alias("n_groups")).filter(F.col("n_groups") >= min_sites)
     )
     return spread.join(varied, "line_key", "left_semi")

@@ -92,6 +92,14 @@ def test_a_block_of_boilerplate_goes_whole(spark):
     assert {r.doc_id: r.text for r in out} == {i: prose(i, 30) for i in range(12)}
 
 
+@pytest.mark.parametrize("own", [2, 5, 15])
+def test_a_long_footer_goes_from_short_pages(spark, own):
+    footer, bodies = prose(7, 100), [prose(200 + i, own) for i in range(20)]
+    texts = [f"{body}\n{footer}" for body in bodies]
+    out = line_spread.without_widespread_lines(frame(spark, texts, [f"s{i}" for i in range(20)])).collect()
+    assert {r.doc_id: r.text for r in out} == dict(enumerate(bodies))
+
+
 def test_copies_neither_shield_boilerplate_nor_lose_their_lines(spark):
     footer, body = "All rights reserved.", [prose(50 + i, 20) for i in range(10)]
     pages = [prose(i, 30) for i in range(12)] + [prose(99, 30)] * 60
