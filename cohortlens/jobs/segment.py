@@ -2,7 +2,8 @@
 
     spark-submit --py-files cohortlens.zip cohortlens/jobs/segment.py --input IN --output OUT [--no-sweep]
 
-IN holds ``buyers.parquet`` and ``listings.parquet``. OUT, a new folder, receives
+IN holds ``buyers.parquet`` and ``listings.parquet``. Each run adds a version to OUT;
+``sources.versions.version_path`` finds the newest complete one. It holds
 ``cluster_summary`` (one CSV file, cluster first), ``clients_with_clusters``
 (every scored buyer, CSV part files), ``k_sweep``, ``merge_tree`` (Ward tree over weighted micro-clusters) and
 ``merge_tree_groups`` (each buyer's group after cutting that tree).
@@ -22,12 +23,13 @@ from cohortlens.plans.model_queries import micro_clusters
 from cohortlens.plans.stages import BuyerStages
 from cohortlens.plans.workflow import run_segmentation
 from cohortlens.session import build_session
+from cohortlens.sources.versions import publish
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder with the input Parquet tables")
-    parser.add_argument("--output", required=True, help="new folder for the results")
+    parser.add_argument("--output", required=True, help="folder of published results")
     parser.add_argument("--no-sweep", action="store_true", help="skip the k = 2..8 sweep")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
@@ -35,14 +37,17 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session("cohortlens-segment", args.master)
     stages = BuyerStages(spark, args.input)
-    result = run_segmentation(stages, sweep=not args.no_sweep, output_dir=args.output)
-    leaves, membership = micro_clusters(stages)
-    tree = ward_tree(leaves)
-    tree.write.parquet(f"{args.output}/merge_tree")
-    groups = cut_tree(tree, leaves.count(), DEFAULT_CONFIG.cut_fraction)
-    membership.join(F.broadcast(groups), "leaf").write.parquet(
-        f"{args.output}/merge_tree_groups"
-    )
+    result = run_segmentation(stages, sweep=not args.no_sweep)
+
+    def write(path: str) -> None:
+        result.write(path)
+        leaves, membership = micro_clusters(stages)
+        tree = ward_tree(leaves)
+        tree.write.parquet(f"{path}/merge_tree")
+        groups = cut_tree(tree, leaves.count(), DEFAULT_CONFIG.cut_fraction)
+        membership.join(F.broadcast(groups), "leaf").write.parquet(f"{path}/merge_tree_groups")
+
+    logging.info("published version %d", publish(spark, args.output, write))
     for row in result.summary.orderBy("cluster").collect():
         logging.info("segment %d %s: %d buyers", row["cluster"], row["label"], row["count"])
     spark.stop()

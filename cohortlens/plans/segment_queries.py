@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cohortlens.operators import encode, profile, reports, selections
 from cohortlens.operators.quality import inertia_by_cluster, silhouette_scores
 from cohortlens.plans.stages import BuyerStages
-from cohortlens.session import work_dir
+from cohortlens.session import checkpoint_root
 from cohortlens.sources import sinks
+from cohortlens.sources.versions import publish
 
 # Rows scored exactly by the silhouette estimate; the rest are reached through them.
 SILHOUETTE_ANCHORS = 4000
@@ -46,10 +47,9 @@ def leading_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named profile; also written as a headed CSV under the shared folder."""
-    st = BuyerStages(spark, data_dir)
-    summary = st.standin_summary
-    sinks.write_summary(summary, f"{work_dir(spark, 'segment_summary_file')}/cluster_summary")
+    """The named profile; also published as headed CSV, where readers find the newest one."""
+    summary = BuyerStages(spark, data_dir).standin_summary
+    publish(spark, f"{checkpoint_root(spark)}/segment_summary_file", lambda path: sinks.write_summary(summary, path))
     return summary
 
 
