@@ -90,6 +90,11 @@ def widespread_lines(documents: DataFrame, site_col: str = "source", min_sites:
     texts of which none is a near copy of another.
 
     Blank lines and null texts never count; a null site counts as one site."""
+    return _spread_and_places(documents, site_col, min_sites)[0]
+
+
+def _spread_and_places(documents: DataFrame, site_col: str, min_sites: int) -> tuple[DataFrame, DataFrame]:
+    """The widespread lines, and a table of the texts that hold them, among other lines."""
     shown = _shown_lines(documents, site_col)
     likely = (
         shown.groupBy("line_key")
@@ -115,23 +120,22 @@ def widespread_lines(documents: DataFrame, site_col: str = "source", min_sites:
         .select("line_key", F.coalesce("own_key", "component_id").alias("text_group")).distinct()
         .groupBy("line_key").agg(F.count("*").alias("n_groups")).filter(F.col("n_groups") >= min_sites)
     )
-    return spread.join(varied, "line_key", "left_semi")
+    return spread.join(varied, "line_key", "left_semi"), places
 
 
 def without_widespread_lines(documents: DataFrame, site_col: str = "source", min_sites: int = 10) -> DataFrame:
     """``documents`` with its boilerplate lines cut from ``text`` and a last column
     ``n_lines_cut``. All rows and all other columns stay, repeated rows and null texts
     too; a text of nothing but boilerplate becomes empty. ``doc_id`` may repeat."""
-    spread = staged(widespread_lines(documents, site_col, min_sites), "widespread-lines")
+    spread, places = _spread_and_places(documents, site_col, min_sites)
     found = (
-        documents.select("doc_id", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line_key"))
-        .join(spread.select("line_key"), "line_key")
-        .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("line_key").alias("cut_keys"))
+        places.join(staged(spread, "widespread-lines").select("line_key"), "line_key")
+        .groupBy(F.col("text_key").alias("cut_text")).agg(F.collect_set("line_key").alias("cut_keys"))
     )
     # The row travels as one struct, so no column name can clash with those of the join.
     names = [c for c in documents.columns if c != "n_lines_cut"]
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    joined = rows.join(found, F.col("row.doc_id") == F.col("cut_id"), "left")
+    joined = rows.join(found, F.xxhash64("row.text") == F.col("cut_text"), "left")
     text, cut = F.col("row.text"), F.col("cut_keys").isNotNull()
     lines = F.arrays_zip(F.split(text, "\n", -1).alias("line"), _line_keys(text).alias("key"))
     kept = F.filter(lines, lambda x: x["key"].isNull() | ~F.array_contains(F.col("cut_keys"), x["key"]))
