@@ -1,9 +1,14 @@
 """Toxicity by the nearest labelled examples, with those examples as evidence.
 
-Terms are beginnings of words, so that inflected insults meet. Those that go with the
-label are kept and weighted by TF-IDF. A text is compared by exact cosine with all
-examples through an inverted index in blocks: the largest weight of a term in a block
-bounds what the block can offer, and blocks that cannot matter are not opened.
+Terms are words, cut after six letters. Every term of an example is in the index, weighted
+by TF-IDF; one that goes with the label weighs more by the strength of that link (G squared),
+so a single insult outweighs a shared subject. Beginnings of four letters join where they go
+with the label, so that inflected insults meet.
+
+A text is compared with all examples by exact cosine. What common terms add is read from
+full rows of weights. The inverted index of all other terms is cut into blocks of examples:
+the largest weight of a term in a block bounds what the block can still add, and blocks that
+cannot hold one of the nearest examples are not opened.
 """
 
 from __future__ import annotations
@@ -14,172 +19,246 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.staging import staged, texts
+from cohortlens.llm.staging import slices, staged, texts
 
-LENGTHS = (4, 5, 6)
-#: Labelled texts that the model learns from (about so many), and the terms it keeps.
-MAX_EXAMPLES = 10_000
-MAX_TERMS = 5_000
-#: A term is kept when its link with the label is this strong (G squared; 25 is about five
-#: standard deviations), so chance finds among many thousand terms stay out.
-MIN_LINK = 25.0
+#: Letters of a word that make a term, and those of its beginning.
+LETTERS = 6
+BEGINNING = 4
+#: Labelled texts that the model learns from, about so many. All texts are compared with each
+#: of them, so the time of a text grows with this number.
+MAX_EXAMPLES = 4_000
+#: Standard deviations from which on a term counts as going with the label; chance finds
+#: among many hundred thousand terms stay below.
+MIN_LINK = 5.0
 BLOCK = 64
+#: A term in more than one of so many examples is common.
+COMMON = 40
+#: Blocks opened first, to learn how near the nearest examples are.
+FIRST_BLOCKS = 4
 _words = re.compile(r"\w+").findall
 
 
-def terms_of(text: str, known: frozenset[str] | None = None) -> Counter[str]:
-    """How often each beginning of a word occurs; of a shorter word, the word itself."""
-    found: Counter[str] = Counter()
-    words = _words(text.lower())
-    if known is not None:
-        words = [w for w in words if w[: LENGTHS[0]] in known]
-    for word in words:
-        for length in LENGTHS:
-            found[word[:length]] += 1
-            if len(word) <= length:
-                break
-    return found
+def terms_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys of the distinct terms, odd for beginnings, and how often each occurs."""
+    terms = Counter([w[:LETTERS] for w in _words(text.lower())])
+    beginnings: Counter[str] = Counter()
+    for term, n in terms.items():
+        beginnings[term[:BEGINNING]] += n
+    keys = pd.util.hash_array(np.array([*terms, *beginnings], dtype=object), categorize=False).astype(np.uint64)
+    keys = keys >> np.uint64(1) << np.uint64(1)
+    keys[len(terms):] += np.uint64(1)
+    return keys, np.array([*terms.values(), *beginnings.values()], np.int32)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The whole numbers of all ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class ExampleIndex:
-    """Labelled examples under exact cosine search over TF-IDF weights."""
-
-    def __init__(self, ids: list[int], labels: list[int], counts: list[dict[str, int]], idf: dict[str, float]):
-        self.idf = idf
-        #: Only words that begin like a kept term are looked at.
-        self.beginnings = frozenset(term[: LENGTHS[0]] for term in idf)
-        vectors = [self.weights(c) for c in counts]
-        labels_all = np.array(labels, float)
-        silent = np.array([not v for v in vectors], bool)
-        #: Share of the label among examples without any known term, the vote of silence.
-        self.silent_rate = (labels_all[silent].sum() + 0.5) / (silent.sum() + 1)
-        heard = sorted((i for i in range(len(ids)) if vectors[i]), key=lambda i: (sorted(vectors[i])[0], ids[i]))
-        self.ids = np.array([ids[i] for i in heard], np.int64)
-        self.labels = labels_all[heard]
-        self.blocks = -(-len(heard) // BLOCK)
-        postings: dict[str, dict[int, list[tuple[int, float]]]] = {}
-        for at, i in enumerate(heard):
-            for term, weight in vectors[i].items():
-                postings.setdefault(term, {}).setdefault(at // BLOCK, []).append((at, weight))
-        self.postings = {
-            term: {b: (np.array([a for a, _ in p]), np.array([w for _, w in p])) for b, p in by_block.items()}
-            for term, by_block in postings.items()
-        }
-        self.most = {
-            term: (np.array(list(by_block)), np.array([w.max() for _, w in by_block.values()]))
-            for term, by_block in self.postings.items()
-        }
-
-    def weights(self, counts: dict[str, int]) -> dict[str, float]:
-        """Unit-length TF-IDF weights of the known terms."""
-        raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items() if t in self.idf}
-        norm = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: float(w / norm) for t, w in raw.items()}
-
-    def nearest(self, query: dict[str, float], k: int) -> list[tuple[int, float]]:
-        """Places and cosines of the ``k`` most similar examples, ties by place.
-
-        Exact: a block is skipped only if no example in it can reach the k-th best."""
-        bound = np.zeros(self.blocks)
-        for term, weight in query.items():
-            if term in self.most:
-                at, most = self.most[term]
-                bound[at] += weight * most
-        best: list[tuple[int, float]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or (len(best) == k and bound[b] < best[-1][1] - 1e-12):
+    """Labelled examples under exact cosine search, and the calibration of their votes."""
+
+    def __init__(self, ids: list[int], labels: list[int], terms: list[tuple[np.ndarray, np.ndarray]]):
+        n = len(ids)
+        self.ids, self.labels = np.array(ids, np.int64), np.array(labels, np.int64)
+        #: Share of the label, the score of a text that no example resembles.
+        self.share = (self.labels.sum() + 0.5) / (n + 1)
+        self.slope, self.offset = 0.0, float(np.log(self.share / (1 - self.share)))
+        keys = np.concatenate([k for k, _ in terms]) if n else np.empty(0, np.uint64)
+        counts = np.concatenate([c for _, c in terms]) if n else np.empty(0, np.int32)
+        row = np.repeat(np.arange(n), [len(k) for k, _ in terms])
+        self.keys, term = np.unique(keys, return_inverse=True)
+        texts_with = np.bincount(term, minlength=len(self.keys))
+        links = self._links(texts_with, np.bincount(term, self.labels[row], minlength=len(self.keys)))
+        kept = (self.keys % 2 == 0) | (links > 0)
+        row, counts, term = row[kept[term]], counts[kept[term]], (np.cumsum(kept) - 1)[term[kept[term]]]
+        self.keys, texts_with, links = self.keys[kept], texts_with[kept], links[kept]
+        self.term_weights = np.log(1 + n / texts_with) * np.maximum(1, links * links)
+        raw = (1 + np.log(counts)) * self.term_weights[term]
+        weight = raw / np.sqrt(np.bincount(row, raw * raw, minlength=n))[row]
+
+        # Examples with the same main term and the same most common one, which tells the
+        # language, share a block, so few blocks look promising to a text.
+        main, usual = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        by_weight, by_texts = np.argsort(weight, kind="stable"), np.argsort(texts_with[term], kind="stable")
+        main[row[by_weight]] = np.where(links[term] > 0, term + 1, 0)[by_weight]
+        usual[row[by_texts]] = term[by_texts]
+        order = np.lexsort((self.ids, usual, main))
+        place = np.empty(n, np.int64)
+        place[order] = np.arange(n)
+        self.ids, self.labels = self.ids[order], self.labels[order]
+        self.blocks = -(-n // BLOCK)
+
+        self.row_of = np.where(texts_with * COMMON > n, np.cumsum(texts_with * COMMON > n) - 1, -1)
+        self.rows = np.zeros((self.row_of.max(initial=-1) + 1, self.blocks * BLOCK), np.float32)
+        common = self.row_of[term] >= 0
+        self.rows[self.row_of[term[common]], place[row[common]]] = weight[common]
+
+        # Postings by term and place; a cell is the part of a term's postings in one block.
+        row, term, weight = row[~common], term[~common], weight[~common]
+        at = np.lexsort((place[row], term))
+        self.places, self.weights = place[row][at].astype(np.int32), weight[at].astype(np.float32)
+        cell = term[at] * max(self.blocks, 1) + self.places // BLOCK
+        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.cell_start = np.append(first, len(cell)).astype(np.int32)
+        self.cell_block = (self.places[first] // BLOCK).astype(np.int32)
+        self.cell_most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+        self.term_start = np.searchsorted(term[at][first], np.arange(len(self.keys) + 1)).astype(np.int32)
+
+    def _links(self, texts_with: np.ndarray, labelled: np.ndarray) -> np.ndarray:
+        """Standard deviations by which a term goes with the label (the root of G squared);
+        0 where that may be chance, or where it goes with the other texts."""
+        n, n_label = len(self.labels), self.labels.sum()
+        if not 0 < n_label < n:
+            return np.zeros(len(texts_with))
+        total = np.zeros(len(texts_with))
+        for seen, of, share in (
+            (labelled, texts_with, n_label / n), (texts_with - labelled, texts_with, 1 - n_label / n),
+            (n_label - labelled, n - texts_with, n_label / n),
+            (n - n_label - texts_with + labelled, n - texts_with, 1 - n_label / n),
+        ):
+            total += np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(of * share, 1e-300)), 0)
+        link = np.sqrt(np.maximum(2 * total, 0))
+        return np.where((link >= MIN_LINK) & (labelled * n > texts_with * n_label), link, 0)
+
+    def nearest(self, keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` most similar examples, ties by place; fewer if
+        fewer share a term. The cosine is over the terms that any example holds."""
+        at = np.searchsorted(self.keys, keys)
+        at[at == len(self.keys)] = 0
+        known = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        if not known.any():
+            return np.empty(0, np.int64), np.empty(0)
+        term = at[known]
+        query = (1 + np.log(counts[known])) * self.term_weights[term]
+        query /= np.sqrt((query * query).sum())
+        row = self.row_of[term]
+        found = (query[row >= 0].astype(np.float32) @ self.rows[row[row >= 0]]).astype(float)
+        starts, ends = self.term_start[term], self.term_start[term + 1]
+        cells, offered = _ranges(starts, ends), np.repeat(query, ends - starts)
+        block = self.cell_block[cells]
+        bound = np.bincount(block, offered * self.cell_most[cells], minlength=self.blocks) + found.reshape(-1, BLOCK).max(1)
+
+        opened = np.zeros(self.blocks, bool)
+        opened[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
+        self._add(found, cells, offered, opened[block])
+        more = (bound >= self._least(found, k)) & ~opened
+        self._add(found, cells, offered, more[block])
+        near = np.flatnonzero((found > 0) & (found >= self._least(found, k)))
+        near = near[np.lexsort((near, -found[near].round(6)))][:k]
+        return near, found[near]
+
+    def _least(self, found: np.ndarray, k: int) -> float:
+        """A little less than the ``k``-th best cosine, as weights are rounded."""
+        return np.partition(found, -k)[-k] - 2e-6 if len(found) > k else 0.0
+
+    def _add(self, found: np.ndarray, cells: np.ndarray, offered: np.ndarray, wanted: np.ndarray) -> None:
+        """Adds what the wanted cells contribute to the cosines."""
+        cells, offered = cells[wanted], offered[wanted]
+        starts, ends = self.cell_start[cells], self.cell_start[cells + 1]
+        postings = _ranges(starts, ends)
+        found += np.bincount(self.places[postings], self.weights[postings] * np.repeat(offered, ends - starts), minlength=len(found))
+
+    def vote(self, near: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of the label among examples, each weighted by its cosine."""
+        return float((cosines * self.labels[near]).sum() / cosines.sum())
+
+    def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
+        """Fits the logistic curve from votes to the share of the label (Platt scaling)."""
+        n_label = labels.sum()
+        if not 0 < n_label < len(labels):
+            return
+        want = np.where(labels == 1, (n_label + 1) / (n_label + 2), 1 / (len(labels) - n_label + 2))
+        x = np.column_stack([votes, np.ones(len(votes))])
+
+        def loss(w: np.ndarray) -> float:
+            return float((np.logaddexp(0, x @ w) - want * (x @ w)).sum())
+
+        w = np.array([0.0, self.offset])
+        for _ in range(100):
+            p = 1 / (1 + np.exp(-x @ w))
+            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (p - want))
+            while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+                step /= 2
+            w = w - step
+            if np.abs(step).max() < 1e-9:
                 break
-            found = np.zeros(BLOCK)
-            for term, weight in query.items():
-                part = self.postings.get(term, {}).get(int(b))
-                if part is not None:
-                    found[part[0] - b * BLOCK] += weight * part[1]
-            least = best[-1][1] - 1e-12 if len(best) == k else 1e-12
-            near = np.flatnonzero(found >= least)
-            if len(near):
-                best += zip((near + b * BLOCK).tolist(), found[near].tolist())
-                best = sorted(best, key=lambda x: (-round(x[1], 12), x[0]))[:k]
-        return best
-
-    def score(self, text: str, k: int) -> tuple[float, list[tuple[int, float]]]:
-        """Votes weighted by cosine, with one vote of silence, and the voters."""
-        query = self.weights(terms_of(text, self.beginnings))
-        voters = self.nearest(query, k) if query else []
-        weight = sum(s for _, s in voters)
-        return (sum(s * self.labels[i] for i, s in voters) + self.silent_rate) / (weight + 1), voters
-
-
-def _link(with_label: Column, without: Column, n_label: float, n_rest: float) -> Column:
-    """G squared of a term and the label, from numbers of texts."""
-    n, seen = n_label + n_rest, with_label + without
-
-    def part(count: Column, expected: Column) -> Column:
-        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
-
-    return 2 * (
-        part(with_label, seen * n_label / n) + part(without, seen * n_rest / n)
-        + part(n_label - with_label, (n - seen) * n_label / n) + part(n_rest - without, (n - seen) * n_rest / n)
-    )
-
-
-def example_index(examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS) -> ExampleIndex:
+        if w[0] > 0:
+            self.slope, self.offset = float(w[0]), float(w[1])
+
+    def score(self, text: str, k: int) -> tuple[float, np.ndarray, np.ndarray]:
+        """Calibrated score, and places and cosines of the examples that voted."""
+        near, cosines = self.nearest(*terms_of(text), k)
+        if not len(near):
+            return float(self.share), near, cosines
+        return float(1 / (1 + np.exp(-self.slope * self.vote(near, cosines) - self.offset))), near, cosines
+
+
+def example_index(examples: DataFrame, k: int = 15, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index over about ``max_examples`` rows of ``doc_id, text, label``, picked by a hash of
-    the id. Rows without a label teach nothing."""
+    the id. Rows without a label teach nothing. Votes are calibrated on the examples
+    themselves, each judged by the others."""
     given = examples.filter(F.col("label").isNotNull()).select("doc_id", "text", "label")
     share = min(1.0, max_examples / max(given.select("label").count(), 1))
     picked = given.filter(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) <= min(int(share * 2**63), 2**63 - 1))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            found = [terms_of(text or "") for text in batch["text"]]
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "label": (batch["label"] == 1).astype("int32"),
+                "terms": [keys.tobytes() for keys, _ in found], "counts": [counts.tobytes() for _, counts in found],
+            })
+
+    counted = staged(picked.mapInPandas(count, "doc_id bigint, label int, terms binary, counts binary"), "examples")
+
+    def read(terms: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(terms, np.uint64), np.frombuffer(counts, np.int32)
+
+    rows = counted.collect()
+    index = ExampleIndex([r["doc_id"] for r in rows], [r["label"] for r in rows], [read(r["terms"], r["counts"]) for r in rows])
+    shared = counted.sparkSession.sparkContext.broadcast(index)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = shared.value
         for batch in batches:
-            rows = [(i, label, list(c), list(c.values()))
-                    for i, label, c in zip(batch["doc_id"], batch["label"], map(terms_of, batch["text"]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "label", "terms", "counts"])
-
-    counted = staged(
-        picked.mapInPandas(count, "doc_id bigint, label int, terms array<string>, counts array<int>"), "examples"
-    )
-    sizes = {r["label"]: r["n"] for r in counted.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    n_label, n_rest = float(sizes.get(1, 0)), float(sum(n for label, n in sizes.items() if label != 1))
-    if not n_label or not n_rest:
-        # Labels of one kind tell no terms apart: every text gets their share.
-        rows = counted.select("doc_id", "label").collect()
-        return ExampleIndex([r["doc_id"] for r in rows], [int(r["label"] == 1) for r in rows], [{} for _ in rows], {})
-    seen = counted.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum((F.col("label") == 1).cast("double")).alias("with_label"), F.count("*").cast("double").alias("texts")
-    )
-    link = _link(F.col("with_label"), F.col("texts") - F.col("with_label"), n_label, n_rest)
-    kept = (
-        seen.filter((F.col("with_label") / n_label > (F.col("texts") - F.col("with_label")) / n_rest) & (link >= MIN_LINK))
-        .orderBy(link.desc(), "term").limit(max_terms).collect()
-    )
-    idf = {r["term"]: float(np.log(1 + (n_label + n_rest) / r["texts"])) for r in kept}
-    own = F.filter(F.arrays_zip("terms", "counts"), lambda x: x["terms"].isin(list(idf)))
-    rows = counted.select("doc_id", "label", own.alias("own")).collect()
-    return ExampleIndex(
-        [r["doc_id"] for r in rows], [int(r["label"] == 1) for r in rows],
-        [{x["terms"]: x["counts"] for x in r["own"]} for r in rows], idf,
-    )
+            votes = []
+            for doc_id, label, terms, counts in zip(batch["doc_id"], batch["label"], batch["terms"], batch["counts"]):
+                near, cosines = found.nearest(*read(terms, counts), k + 1)
+                others = found.ids[near] != doc_id
+                if others.any():
+                    votes.append((found.vote(near[others][:k], cosines[others][:k]), label))
+            yield pd.DataFrame(votes, columns=["vote", "label"])
+
+    judged = counted.repartition(16).mapInPandas(judge, "vote double, label int").collect()
+    index.calibrate(np.array([r["vote"] for r in judged]), np.array([r["label"] for r in judged]))
+    shared.unpersist()
+    return index
 
 
 def toxicity_scores(documents: DataFrame, examples: DataFrame, k: int = 15) -> DataFrame:
     """``doc_id, score, evidence`` of every text; evidence lists the nearest examples with
     their cosine and label.
 
-    A text without any term that goes with the label, an empty or null one too, has no
-    evidence and the share of the label among such examples as its score."""
-    index = documents.sparkSession.sparkContext.broadcast(example_index(examples))
+    A text that shares no term with any example, an empty or null one too, has no evidence
+    and the share of the label among all examples as its score. So has every text if the
+    examples have labels of one kind, and without examples the score is 0.5. Repeated rows
+    and ids stay, and an empty table gives an empty result."""
+    index = documents.sparkSession.sparkContext.broadcast(example_index(examples, k))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = index.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                score, voters = found.score(text, k)
+                score, near, cosines = found.score(text, k)
                 evidence = [
-                    {"doc_id": int(found.ids[i]), "cosine": s, "label": int(found.labels[i])} for i, s in voters
+                    {"doc_id": i, "cosine": s, "label": label}
+                    for i, s, label in zip(found.ids[near].tolist(), cosines.tolist(), found.labels[near].tolist())
                 ]
                 rows.append((doc_id, score, evidence))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "evidence"])

@@ -149,20 +149,62 @@ def test_quality_rejects_junk_and_keeps_prose(spark):
     assert all(out[i] for i in range(60)) and not any(out[i] for i in range(60, 70)) and len(out) == 72
 
 
-def test_toxicity_equals_exhaustive_search_and_separates(spark):
+def labelled_prose(n):
     # Made up: "zzinsult" stands for an insult.
-    texts = [prose(i, 30) + (" zzinsult" + "abc"[i % 3] if i % 4 == 0 else "") for i in range(200)]
-    examples = spark.createDataFrame([(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, label int")
-    index = toxicity.example_index(examples)
-    query = index.weights(toxicity.terms_of("zzinsultb"))
-    scores = np.zeros(len(index.ids))
-    for term, weight in query.items():
-        for at, weights in index.postings.get(term, {}).values():
-            scores[at] += weight * weights
-    want = sorted(range(len(scores)), key=lambda i: (-round(scores[i], 12), i))[:15]
-    assert [i for i, _ in index.nearest(query, 15)] == want
-    out = {r.doc_id: r.score for r in toxicity.toxicity_scores(frame(spark, [None, "", "a zzinsulta b", prose(999, 20)]), examples).collect()}
-    assert out[2] > 0.5 and max(out[0], out[1], out[3]) < 0.5
+    texts = [prose(i, 30) + " the" + (" zzinsult" + "abc"[i % 3] if i % 4 == 0 else "") for i in range(n)]
+    return [(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)]
+
+
+@pytest.mark.parametrize("common", [1, 40, 10**9])
+def test_nearest_examples_equal_exhaustive_search(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    monkeypatch.setattr(toxicity, "COMMON", common)
+    rows = [*labelled_prose(300), *((300 + i, t or "", 0) for i, t in enumerate(ODD))]
+    terms = {i: toxicity.terms_of(t) for i, t, _ in rows}
+    index = toxicity.ExampleIndex([i for i, _, _ in rows], [label for _, _, label in rows], list(terms.values()))
+    weight_of = dict(zip(index.keys.tolist(), index.term_weights))
+
+    def vector(keys, counts):
+        found = {key: (1 + np.log(n)) * weight_of[key] for key, n in zip(keys.tolist(), counts) if key in weight_of}
+        norm = np.sqrt(sum(w * w for w in found.values()))
+        return {key: w / norm for key, w in found.items()}
+
+    vectors = [vector(*terms[i]) for i in index.ids.tolist()]
+    for text in ["zzinsultb", "the", "the w one", "", "日本 never seen", *(prose(i, 12) + " zzinsulta" * (i % 2) for i in range(20)), "the w " * 2000]:
+        query = vector(*toxicity.terms_of(text))
+        cosines = np.array([sum(w * v.get(key, 0) for key, w in query.items()) for v in vectors])
+        want = np.sort(cosines[cosines > 0])[::-1][:15]
+        near, found = index.nearest(*toxicity.terms_of(text), 15)
+        assert len(set(near.tolist())) == len(want)
+        np.testing.assert_allclose(found, want, atol=1e-5)
+        np.testing.assert_allclose(cosines[near], want, atol=1e-5)
+
+
+def test_toxicity_separates_and_shows_its_evidence(spark):
+    examples = spark.createDataFrame([*labelled_prose(200), (900, None, 0), (901, "no label", None)], "doc_id long, text string, label int")
+    asked = [None, "", "a zzinsulta b", prose(999, 20) + " the", "日本", ("the " + prose(7, 40) + " ") * 100 + "zzinsultc", "a zzinsulta b"]
+    out = {r.doc_id: r for r in toxicity.toxicity_scores(frame(spark, asked), examples).collect()}
+    assert len(out) == len(asked)
+    assert min(out[i].score for i in (2, 5, 6)) > 0.5 > max(out[i].score for i in (0, 1, 3, 4))
+    assert out[2].score == out[6].score
+    assert [bool(out[i].evidence) for i in range(7)] == [False, False, True, True, False, True, True]
+    assert all(e.label == int(e.doc_id % 4 == 0) for r in out.values() for e in r.evidence)
+
+
+def test_scores_are_shares_of_the_label(spark):
+    # Made up: one in five texts with the word was labelled by mistake.
+    rows = [(i, prose(i, 20) + (" zzinsult" if i % 2 else ""), int(i % 2 == 1 and i % 5 > 0)) for i in range(1000)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    asked = [prose(5000 + i, 20) + (" zzinsult" if i % 2 else "") for i in range(100)]
+    scores = [r.score for r in sorted(toxicity.toxicity_scores(frame(spark, asked), examples).collect())]
+    assert abs(np.mean(scores[1::2]) - 0.8) < 0.1 and np.mean(scores[::2]) < 0.1
+
+
+def test_toxicity_of_and_from_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, label int")
+    assert [r.score for r in toxicity.toxicity_scores(frame(spark, [None, "a"]), none).collect()] == [0.5, 0.5]
+    examples = spark.createDataFrame(labelled_prose(20), "doc_id long, text string, label int")
+    assert toxicity.toxicity_scores(frame(spark, ["a"]).limit(0), examples).collect() == []
 
 
 def test_labels_of_one_kind_give_their_share(spark):
