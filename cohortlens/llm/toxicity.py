@@ -14,7 +14,7 @@ cannot hold one of the nearest examples are not opened.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,15 +42,16 @@ _words = re.compile(r"\w+").findall
 
 
 def terms_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit keys of the distinct terms, odd for beginnings, and how often each occurs."""
+    """Sorted 64-bit keys of the distinct terms, odd for beginnings, and how often each occurs."""
     terms = Counter([w[:LETTERS] for w in _words(text.lower())])
-    beginnings: Counter[str] = Counter()
+    beginnings: dict[str, int] = defaultdict(int)
     for term, n in terms.items():
         beginnings[term[:BEGINNING]] += n
     keys = pd.util.hash_array(np.array([*terms, *beginnings], dtype=object), categorize=False).astype(np.uint64)
     keys = keys >> np.uint64(1) << np.uint64(1)
     keys[len(terms):] += np.uint64(1)
-    return keys, np.array([*terms.values(), *beginnings.values()], np.int32)
+    order = np.argsort(keys)
+    return keys[order], np.array([*terms.values(), *beginnings.values()], np.int32)[order]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -146,7 +147,7 @@ class ExampleIndex:
         opened = np.zeros(self.blocks, bool)
         opened[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
         self._add(found, cells, offered, opened[block])
-        more = (bound >= self._least(found, k)) & ~opened
+        more = (bound >= self._least(found.reshape(-1, BLOCK)[opened].ravel(), k)) & ~opened
         self._add(found, cells, offered, more[block])
         near = np.flatnonzero((found > 0) & (found >= self._least(found, k)))
         near = near[np.lexsort((near, -found[near].round(6)))][:k]
