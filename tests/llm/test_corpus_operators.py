@@ -14,7 +14,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    chat_format, decontaminate, line_spread, piece_table, quality, section_tokens, similarity_join, toxicity, warc,
+    chat_format, components, decontaminate, line_spread, piece_table, quality, section_tokens, similarity_join, staging,
+    toxicity, warc,
 )
 from cohortlens.llm.near_vectors import audited_beam, near_vectors
 
@@ -272,3 +273,12 @@ def test_empty_tables_give_no_rows(spark):
     assert line_spread.without_widespread_lines(none).count() == 0
     assert decontaminate.contaminated(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_large_tables_do_not_pass_through_the_driver(spark, monkeypatch):
+    links = [(i, i + 1) for i in range(40)]
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 10)
+    edges = staging.staged(spark.createDataFrame(links, "a long, b long"), "links")
+    plans = [components._stars(edges, larger, len(links))._jdf.queryExecution().executedPlan().toString() for larger in (True, False)]
+    assert not any("Broadcast" in plan for plan in plans)
+    assert {r.component for r in components.components(edges).collect()} == {0}
