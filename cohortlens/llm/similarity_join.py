@@ -4,7 +4,9 @@ Shingles are ordered from rare to frequent. Two sets that are similar enough sha
 least n shingles among the first few of each, however n is chosen, if those few grow
 with n. Each document looks further, and asks for more matches, where its shingles
 would otherwise bring many candidates. Candidates that hang together are then compared
-exactly, in blocks of bounded size.
+exactly, in blocks of bounded size. Documents that share only very frequent shingles are
+candidates if a whole part of their sets is equal, and short sketches of the sets split
+clusters that are still large, so that texts travel to few blocks.
 """
 
 from __future__ import annotations
@@ -29,11 +31,14 @@ MOST_BITS = 1 << 27
 MOST_MATCHES = 4
 #: Comparing two sets costs about so many looks at a candidate.
 COMPARE_COST = 20
-#: Shingles that more documents have among their first ones connect them without pairing them.
+#: Shingles that more documents have among their first ones do not pair them; equal parts do.
 FREQUENT = 128
 #: Documents and shingles of half a block.
 BLOCK_DOCUMENTS = 400
 BLOCK_SHINGLES = 400_000
+#: Documents of half a block of sketches, and the bits of a sketch.
+BLOCK_SKETCHES = 1500
+SKETCH_BITS = 1024
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -148,12 +153,61 @@ def _described(given: DataFrame, words: int, percent: int) -> DataFrame:
     return staged(given.mapInPandas(run, schema), "shingle-sets")
 
 
-def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
+def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of parts of a set, of which two similar but unequal sets share at least one.
+
+    Sets of up to ``top`` shingles that are similar differ in a bounded number of them. With one
+    part more than that, one is equal in both; with some to spare, each set can leave out as
+    many of its smallest parts, which say little."""
+    n, top, keys = len(shingles), 1, [np.zeros(0, np.uint64)]
+    largest = n * 100 // percent
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_mixed(shingles), out=sums[1:])
+    while percent < 100:
+        if top >= n and (differing := 2 * top * (100 - percent) // (100 + percent)):
+            spare = 1 + differing // 4
+            parts = differing + 1 + spare
+            inner = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+            edge = np.concatenate([[0], np.searchsorted(shingles, inner), [n]])
+            part = sums[edge[1:]] - sums[edge[:-1]]
+            kept = np.lexsort((part, np.diff(edge)))[spare:]
+            keys.append(_mixed(part[kept] + _mixed(kept.astype(np.uint64) + np.uint64(top << 24))))
+        if top >= largest:
+            break
+        top = top * 100 // percent + 1
+    return np.concatenate(keys)
+
+
+def _links_by_parts(given: DataFrame, wanted: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: ties the ``wanted`` documents (``node``) that share an equal part of their sets."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = [part_keys(shingle_set(text, words), percent).view(np.int64) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": keys})
+
+    parts = staged(_likely(given, wanted).mapInPandas(run, "doc_id bigint, keys array<bigint>"), "set-parts")
+    held = staged(
+        parts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub")).filter("holders > 1").select("key", "hub"),
+        "shared-parts",
+    )
+    shared = held.sparkSession.sparkContext.broadcast(_filter_of(held.select("key")))
+
+    def postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                keys = [x[_may_hold(shared.value, x)] for x in batch["keys"]]
+                yield pd.DataFrame({"a": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in keys]), "key": np.concatenate(keys)})
+
+    return parts.mapInPandas(postings, "a bigint, key bigint").join(join_side(held), "key").select("a", F.col("hub").alias("b")).distinct()
+
+
+def _candidate_links(given: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``a, b``: links between documents such that similar ones hang together."""
     shingle = F.explode("first").alias("shingle")
     held = staged(
         sets.select("doc_id", shingle).groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("hub")).filter("holders > 1"),
+        .agg(F.count("*").alias("holders")).filter("holders > 1"),
         "shared-shingles",
     )
     wanted = sets.sparkSession.sparkContext.broadcast(_filter_of(held.select("shingle")))
@@ -175,7 +229,7 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     )
     shared = staged(postings.join(join_side(held), "shingle"), "postings")
     n_shared = shared.count()
-    frequent = shared.filter(F.col("holders") > FREQUENT).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    frequent = staged(shared.filter(F.col("holders") > FREQUENT).select(F.col("doc_id").alias("node")).distinct(), "frequent")
 
     rare = shared.filter(F.col("holders") <= FREQUENT)
     looks = [F.sum(F.when(F.col("matches") <= m, F.col("holders") - 1).otherwise(0)) for m in range(1, MOST_MATCHES + 1)]
@@ -196,7 +250,8 @@ def _candidate_links(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.first(asked_of_both).alias("asked"))
         .filter("n >= asked")
     )
-    return pairs.select("a", "b").unionByName(frequent)
+    links = pairs.select("a", "b")
+    return links if frequent.isEmpty() else links.unionByName(_links_by_parts(given, frequent, words, percent))
 
 
 def similar_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -215,31 +270,57 @@ def similar_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
         held[row[part], column[part] - low] = 1
         shared += held @ held.T
     both = sizes[:, None] + sizes[None] - shared
-    linked = 100 * shared.astype(np.int64) >= percent * both.astype(np.int64)
+    return _first_linked(100 * shared.astype(np.int64) >= percent * both.astype(np.int64))
+
+
+def _first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first one that it hangs together with."""
     np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
+    label = np.arange(len(linked), dtype=np.int32)
     while True:
-        least = np.where(linked, label[None], len(sets)).min(1)
+        least = np.where(linked, label[None], np.int32(len(linked))).min(1)
         if (least == label).all():
             return label
         label = least
 
 
-def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b``: links of truly similar documents, enough to connect each group."""
-    clusters = components(_candidate_links(sets, percent))
+def set_sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit. Two sketches differ in no more
+    bits than there are shingles in just one of the sets."""
+    place = (shingles >> np.uint64(20)).astype(np.int64) & (SKETCH_BITS - 1)
+    return np.packbits((np.bincount(place, minlength=SKETCH_BITS) & 1).astype(np.uint8)).tobytes()
+
+
+def maybe_similar_in_block(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Like ``similar_in_block``, but links all sets that may be similar by their sketches."""
+    bits = np.unpackbits(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1), axis=1)
+    signs = 1 - 2 * bits.astype(np.float32)
+    differing = (SKETCH_BITS - signs @ signs.T) / 2
+    x, y = sizes[:, None].astype(float), sizes[None].astype(float)
+    # Large sets differ in more shingles than there are bits, but only from sets of other sizes.
+    near = (100 * x >= percent * y) & (100 * y >= percent * x)
+    return _first_linked(near & (differing * (100 + percent) <= (100 - percent) * (x + y)))
+
+
+def _members(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, component, n_shingles``: the documents that hang together by ``links``."""
+    clusters = components(links)
     hubs = clusters.select(F.col("component").alias("node"), "component").distinct()
-    n_clusters = 2 * clusters.count()
-    members = staged(
-        join_side(clusters.unionByName(hubs), n_clusters)
+    return staged(
+        join_side(clusters.unionByName(hubs), 2 * clusters.count())
         .join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "candidates"
     )
-    # A cluster beyond a block is dealt to parts, and each pair of parts meets in a block.
+
+
+def _dealt(members: DataFrame, documents: int, shingles: int) -> DataFrame:
+    """``node, component, blocks``: a cluster beyond a block is dealt to parts, and each pair of
+    parts meets in a block."""
+    n_clusters = members.count()
     parts = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts")
+        F.ceil(F.greatest(F.count("*") / documents, F.sum("n_shingles") / shingles)).cast("int").alias("parts")
     )
     part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
-    dealt = (
+    return (
         members.join(join_side(parts, n_clusters), "component").select("node", "component", "parts", part.alias("part"))
         .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .filter((other != F.col("part")) | (F.col("parts") == 1))
@@ -247,12 +328,52 @@ def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int)
             F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))).alias("blocks"))
     )
 
+
+def _likely(given: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of all members, and few others."""
     wanted = given.sparkSession.sparkContext.broadcast(_filter_of(members.select("node")))
 
-    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
             yield batch[_may_hold(wanted.value, batch["doc_id"].to_numpy())]
 
+    return given.mapInPandas(run, given.schema)
+
+
+def _split_clusters(given: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``members`` with each cluster that is too large for a block split by sketches, which are
+    far smaller than texts. No two similar documents are parted."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK_DOCUMENTS)
+    large = staged(members.join(join_side(sizes.select("component"), members.count()), "component", "left_semi"), "large-clusters")
+    if large.isEmpty():
+        return members
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(text, words) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(x) for x in found], "sketch": [set_sketch(x) for x in found]})
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        ids = block["node"].to_numpy()
+        first = maybe_similar_in_block(list(block["sketch"]), block["n"].to_numpy(), percent)
+        linked = np.flatnonzero(first != np.arange(len(ids)))
+        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]})
+
+    dealt = _dealt(large, BLOCK_SKETCHES, 1 << 62)
+    links = (
+        _likely(given, large).mapInPandas(sketch, "doc_id bigint, n bigint, sketch binary")
+        .join(join_side(dealt, large.count()), F.col("doc_id") == F.col("node"))
+        .select("node", "component", "n", "sketch", F.explode("blocks").alias("block"))
+        .groupBy("component", "block.low", "block.high").applyInPandas(compare, "a bigint, b bigint")
+    )
+    small = members.join(join_side(large.select("node"), large.count()), "node", "left_anti")
+    return staged(small.unionByName(_members(links, sets)), "split-clusters")
+
+
+def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: links of truly similar documents, enough to connect each group."""
+    members = _split_clusters(given, sets, _members(_candidate_links(given, sets, words, percent), sets), words, percent)
+
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("node")
         ids = block["node"].to_numpy()
@@ -262,7 +383,8 @@ def _verified_links(given: DataFrame, sets: DataFrame, words: int, percent: int)
 
     # Texts travel rather than their sets, which are larger.
     return (
-        given.mapInPandas(likely, given.schema).join(join_side(dealt, n_clusters), F.col("doc_id") == F.col("node"))
+        _likely(given, members)
+        .join(join_side(_dealt(members, BLOCK_DOCUMENTS, BLOCK_SHINGLES), members.count()), F.col("doc_id") == F.col("node"))
         .select("node", "component", "text", F.explode("blocks").alias("block"))
         .groupBy("component", "block.low", "block.high").applyInPandas(compare, "a bigint, b bigint")
     )

@@ -225,6 +225,36 @@ def test_frequent_shingles_and_full_filters_lose_no_link(spark, monkeypatch):
     assert out == {i: 0 if i < 30 else i for i in range(60)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_part_and_others_hardly_do(percent):
+    rng = np.random.default_rng(percent)
+    shared = 0
+    for n in [*range(2, 60), 400, 3000] * 5:
+        x = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2))
+        kept = -(-n * percent // 100)
+        smaller, added = x[np.sort(rng.permutation(n)[:kept])], n % 2 * (n - kept) // 3
+        y = np.unique(np.concatenate([smaller, rng.integers(0, 1 << 63, added, dtype=np.uint64)]))
+        if 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y)) and len(np.setxor1d(x, y)):
+            assert len(np.intersect1d(similarity_join.part_keys(x, percent), similarity_join.part_keys(y, percent)))
+            shared += 1
+        # Half of the shingles in common, as where documents hold the same footer.
+        other = np.unique(np.concatenate([x[::2], rng.integers(0, 1 << 63, n - n // 2, dtype=np.uint64)]))
+        if percent == 90 and n >= 400:
+            assert not len(np.intersect1d(similarity_join.part_keys(x, percent), similarity_join.part_keys(other, percent)))
+    assert shared > 50
+
+
+def test_large_clusters_are_split_before_texts_travel(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(similarity_join, "BLOCK_SKETCHES", 20)
+    given = staging.texts(frame(spark, [prose(i // 2, 40) + " again" * (i % 2) for i in range(60)]))
+    sets = staging.staged(similarity_join._described(given, 3, 80), "sets")
+    tied = sets.selectExpr("doc_id as node", "0L as component", "n_shingles")
+    split = similarity_join._split_clusters(given, sets, tied, 3, 80)
+    assert sorted((r.node, r.component) for r in split.collect()) == [(i, i - i % 2) for i in range(60)]
+    assert {len(r.blocks) for r in similarity_join._dealt(split, 7, 10**6).collect()} == {1}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
