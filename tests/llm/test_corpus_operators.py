@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from cohortlens.llm import (
     chat_format, components, decontaminate, line_spread, piece_table, quality, section_tokens, similarity_join, staging,
     toxicity, warc,
 )
-from cohortlens.llm.near_vectors import audited_beam, near_vectors
+from cohortlens.llm.near_vectors import LayeredGraph, audited_beam, near_vectors
 
 DOCUMENTS = "doc_id long, text string, source string, row string"
 ODD = [None, "", " ", "one", "two words", "A aé 日本\n\n x\t y  z ", "w " * 3000]
@@ -269,6 +270,19 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(out[i].kept and out[i].n_links == 0 for i in (500, 501, 502, 503))
 
 
+def test_wide_beams_take_no_more_memory_than_narrow_ones():
+    points = np.random.default_rng(1).normal(size=(3000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    graph = LayeredGraph(points)
+    tracemalloc.start()
+    try:
+        ids, _ = graph.search(points[:256], 2048)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+    assert (ids[:, 0] == np.arange(256)).all()
+
+
 def test_a_large_group_does_not_hide_lost_pairs():
     points = np.eye(51)[[0] * 100 + [1 + i // 2 for i in range(100)]]
 
