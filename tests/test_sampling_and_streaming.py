@@ -40,6 +40,14 @@ def test_sample_counts_copies_as_rows(spark):
     assert all(v == 1 for k, v in drawn.items() if k != -1)
 
 
+def test_sampling_groups_only_rows_that_can_be_drawn(spark):
+    df = spark.range(5000).select("id", F.array_repeat(F.col("id").cast("double"), 20).alias("wide"))
+    drawn = sample_rows(df, 10)
+    assert drawn.count() == 10
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and plan.index("Aggregate [id") < plan.index("LeftSemi")
+
+
 LISTING_DDL = (
     "listing_id bigint, client_ref string, sale_price string, floor_area_sqft double, "
     "property_type string, sale_date timestamp, recorded_at timestamp, listing_note string"
